@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from civicdata import runtime
 from civicdata.functions.columns import compact_date, from_cents, from_nanos, integer_or_null, nanos_to_date
 from civicdata.operators.frames import code_equals, payment_summary
+from civicdata.sources.lake import read_partitioned
 
 DEFAULT_TOWN = "6291"
 DEFAULT_AS_OF = dt.date(2025, 8, 1)
@@ -130,7 +131,7 @@ def promote_periods(spark: SparkSession, source: str, target: str) -> DataFrame:
           .option("pathGlobFilter", "*.parquet").parquet(source))
     (df.distinct().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("PA").parquet(target))
-    return spark.read.parquet(target)
+    return read_partitioned(spark, target, df.schema)
 
 
 # --------------------------------------------------------------------------
