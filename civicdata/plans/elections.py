@@ -213,10 +213,10 @@ def load_election_table(spark: SparkSession, path: str, kind: str, table: str, t
     return cleaned
 
 
-def load_candidates(spark: SparkSession, path: str, photos_path: str | None, base_url: str, uf: str,
-                    table: str = "dcandidato", table_path: str | None = None) -> DataFrame:
-    """Load one state's candidate files, join their photos and append to ``table``."""
-    raw = read_election_files(spark, path, CANDIDATE_COLUMNS, glob=f"*{uf}*.csv")
+def load_candidates(spark: SparkSession, path: str, photos_path: str | None, base_url: str,
+                    table: str = "dcandidato", table_path: str | None = None, glob: str = "*.csv") -> DataFrame:
+    """Load one state's candidate files under ``path``, join their photos and append to ``table``."""
+    raw = read_election_files(spark, path, CANDIDATE_COLUMNS, glob=glob)
     photos = photo_index(file_manifest(spark, photos_path), base_url) if photos_path else None
     cleaned = candidates(raw, photos)
     append_table(cleaned, table, table_path)
