@@ -186,8 +186,8 @@ def parse_number(c: ColumnOrName, decimal: str = ".") -> Column:
 # Dates and times
 # --------------------------------------------------------------------------
 
-def _num(c: Column, pattern: str, idx: int) -> Column:
-    return F.nullif(F.regexp_extract(c, pattern, idx), F.lit("")).try_cast("int")
+def _int(part: Column) -> Column:
+    return part.try_cast("int")
 
 
 def _ntz(y, mo, d, h=None, mi=None, s=None) -> Column:
@@ -200,8 +200,26 @@ def _ntz(y, mo, d, h=None, mi=None, s=None) -> Column:
     )
 
 
-_DAYFIRST = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?: ([0-9]{1,2}):([0-9]{1,2})(?::([0-9]{1,2}))?)?$"
-_ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+# Values are validated with one regular expression and then cut with
+# substring_index, which needs no regular expression per part.
+_DAYFIRST = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( [0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2})?)?$"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
+
+def _nth(c: Column, sep: str, n: int) -> Column:
+    """The ``n``-th (0-based) ``sep``-separated field of ``c``."""
+    return F.substring_index(F.substring_index(c, sep, n + 1), sep, -1)
+
+
+def _dayfirst_fields(c: Column) -> tuple[Column, ...]:
+    """``(y, M, d, h, m, s)`` of a validated ``d/M/yyyy[ H:m[:s]]`` value; absent time fields are null."""
+    date = F.substring_index(c, " ", 1)
+    has_time = F.instr(c, " ") > 0
+    time = F.substring_index(c, " ", -1)
+    has_seconds = has_time & (F.length(time) - F.length(F.replace(time, F.lit(":"), F.lit(""))) == 2)
+    return (_int(_nth(date, "/", 2)), _int(_nth(date, "/", 1)), _int(_nth(date, "/", 0)),
+            F.when(has_time, _int(_nth(time, ":", 0))), F.when(has_time, _int(_nth(time, ":", 1))),
+            F.when(has_seconds, _int(_nth(time, ":", 2))))
 
 
 def dayfirst_timestamp(c: ColumnOrName) -> Column:
@@ -211,47 +229,39 @@ def dayfirst_timestamp(c: ColumnOrName) -> Column:
     such as ``31/02/2024``, gives null.  No time zone is involved.
     """
     c = _col(c)
-    dayfirst = _ntz(_num(c, _DAYFIRST, 3), _num(c, _DAYFIRST, 2), _num(c, _DAYFIRST, 1),
-                    _num(c, _DAYFIRST, 4), _num(c, _DAYFIRST, 5), _num(c, _DAYFIRST, 6))
-    iso = _ntz(_num(c, _ISO_DATE, 1), _num(c, _ISO_DATE, 2), _num(c, _ISO_DATE, 3))
-    return F.when(c.rlike(_DAYFIRST), dayfirst).when(c.rlike(_ISO_DATE), iso)
+    iso = _ntz(_int(F.substring(c, 1, 4)), _int(F.substring(c, 6, 2)), _int(F.substring(c, 9, 2)))
+    return F.when(c.rlike(_DAYFIRST), _ntz(*_dayfirst_fields(c))).when(c.rlike(_ISO_DATE), iso)
 
 
-_DMY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-_DMY_HMS = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+_DMY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+_DMY_HMS = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
 
 
 def parse_date(c: ColumnOrName, with_time: bool = False) -> Column:
     """``dd/MM/yyyy`` to a date, or ``dd/MM/yyyy HH:mm:ss`` cut to its date; a mismatch gives null."""
     c = _col(c)
-    if with_time:
-        p = _DMY_HMS
-        ts = _ntz(_num(c, p, 3), _num(c, p, 2), _num(c, p, 1), _num(c, p, 4), _num(c, p, 5), _num(c, p, 6))
-    else:
-        p = _DMY
-        ts = _ntz(_num(c, p, 3), _num(c, p, 2), _num(c, p, 1))
-    return F.when(c.rlike(p), ts).cast("date")
+    return F.when(c.rlike(_DMY_HMS if with_time else _DMY), _ntz(*_dayfirst_fields(c))).cast("date")
 
 
-_HMS = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+_HMS = r"^[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
 
 
 def parse_time(c: ColumnOrName) -> Column:
     """``H:m:s`` to a zero-padded ``HH:mm:ss`` time of day; impossible times give null."""
     c = _col(c)
-    h, m, s = _num(c, _HMS, 1), _num(c, _HMS, 2), _num(c, _HMS, 3)
+    h, m, s = _int(_nth(c, ":", 0)), _int(_nth(c, ":", 1)), _int(_nth(c, ":", 2))
     ok = c.rlike(_HMS) & (h < 24) & (m < 60) & (s < 60)
     return F.when(ok, F.format_string("%02d:%02d:%02d", h, m, s))
 
 
-_COMPACT = r"^([0-9]{4})([0-9]{2})([0-9]{2})$"
+_COMPACT = r"^[0-9]{8}$"
 
 
 def compact_date(c: ColumnOrName) -> Column:
     """``yyyyMMdd`` to a date; ``'00000000'``, ``'0'``, empty, null or impossible dates give null."""
     c = _col(c).cast("string")
-    return F.when(c.rlike(_COMPACT), _ntz(_num(c, _COMPACT, 1), _num(c, _COMPACT, 2), _num(c, _COMPACT, 3))) \
-        .cast("date")
+    ymd = _ntz(_int(F.substring(c, 1, 4)), _int(F.substring(c, 5, 2)), _int(F.substring(c, 7, 2)))
+    return F.when(c.rlike(_COMPACT), ymd).cast("date")
 
 
 def nanos_to_date(c: ColumnOrName) -> Column:
