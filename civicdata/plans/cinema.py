@@ -84,9 +84,11 @@ def load_box_office(spark: SparkSession, landing: str, table: str = "bilheteria"
                     uf: str | None = None, table_path: str | None = None) -> DataFrame:
     """Clean the landed files, append them to ``table`` (created if absent) and export ``;`` CSV.
 
-    Returns the cleaned rows of this load.
+    The landed text is parsed once: the cleaned rows are written to the
+    checkpoint folder, and the append, the export and the returned rows all
+    read that copy.
     """
-    cleaned = box_office(read_landed_box_office(spark, landing), uf)
+    cleaned = runtime.cut_lineage(box_office(read_landed_box_office(spark, landing), uf), spark, "box_office_load")
     append_table(cleaned, table, table_path)
     if export:
         write_delimited(cleaned, export)

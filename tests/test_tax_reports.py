@@ -43,3 +43,14 @@ JOBS = {
 def test_matches_reference_sql(spark, request, folder, name):
     root = request.getfixturevalue(folder)
     assert_same_rows(JOBS[name](spark, root), reference_sql(name), root)
+
+
+def test_named_reports_bind_parameters(spark, small):
+    from civicdata.plans.reports import REPORTS, report
+
+    tables = {t: spark.read.parquet(f"{small}/{t}.parquet") for _, needed in REPORTS.values() for t in needed}
+    direct = tax.iss_audit(tables["pgdas_faixa"], tables["pgdas_estabelecimento"], "45", "6291")
+    named = report("iss_audit", tables, status="45", town="6291")
+    assert sorted(map(tuple, named.collect())) == sorted(map(tuple, direct.collect()))
+    with pytest.raises(TypeError):
+        report("iss_audit", tables, municipio="6291")
