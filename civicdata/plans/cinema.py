@@ -259,10 +259,14 @@ def approx_audience_quantiles_by_state(box: DataFrame, accuracy: int = 10000) ->
                                           for i, n in enumerate(["p50", "p90", "p99"])]))
 
 
-def approx_distinct_rooms_by_film(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate number of distinct rooms that showed each film (HyperLogLog++)."""
+def approx_distinct_rooms_by_film(raw: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Approximate number of distinct rooms that showed each film.
+
+    Mergeable HLL sketches (2^lg_k buckets) that stay exact while a film has
+    few rooms; a film with a large share of the rows costs one sketch per task.
+    """
     return (raw.filter(F.col("REGISTRO_SALA").isNotNull()).groupBy("CPB_ROE")
-            .agg(F.approx_count_distinct("REGISTRO_SALA", rsd=rsd).cast("double").alias("salas")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("REGISTRO_SALA", lg_k)).cast("double").alias("salas")))
 
 
 def exhibitor_registry_match(raw: DataFrame, registry: DataFrame) -> DataFrame:

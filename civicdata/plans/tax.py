@@ -333,10 +333,15 @@ def iss_due_to_municipality(faixa: DataFrame, decl: DataFrame, town: str = DEFAU
                                   F.sum("Valor").alias("receita"))
 
 
-def approx_distinct_companies_by_period(estab: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct establishments per town and period (HyperLogLog++, mergeable sketches)."""
+def approx_distinct_companies_by_period(estab: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Approximate distinct establishments per town and period.
+
+    Uses mergeable HLL sketches (2^lg_k buckets, about 1.6% relative error
+    at the default) that keep exact lists while a group is small, so small
+    towns are counted exactly and large ones within the sketch's error.
+    """
     return estab.groupBy("Cod_TOM", "PA").agg(
-        F.approx_count_distinct("CNPJ", rsd=rsd).cast("double").alias("estimativa"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("CNPJ", lg_k)).cast("double").alias("estimativa"))
 
 
 def declaration_revenue_anomaly(decl: DataFrame, threshold: float = 3.5) -> DataFrame:
