@@ -218,8 +218,9 @@ def exhibitor_share_by_year(box: DataFrame) -> DataFrame:
     s = sessions(box).filter(F.col("data_exibicao").isNotNull())
     agg = (s.groupBy(F.date_format("data_exibicao", "yyyy").alias("ano"), "registro_exibidor")
            .agg(F.sum("publico").alias("publico")))
-    total = F.sum("publico").over(Window.partitionBy("ano"))
-    return agg.withColumn("participacao", _share(F.col("publico"), total))
+    totals = agg.groupBy("ano").agg(F.sum("publico").alias("_total"))
+    return (agg.join(totals, "ano")
+            .select("ano", "registro_exibidor", "publico", _share(F.col("publico"), F.col("_total")).alias("participacao")))
 
 
 _FILE_DATE = r"([0-9]{4}-[0-9]{2}-[0-9]{2})"

@@ -22,6 +22,7 @@ from civicdata import runtime
 from civicdata.functions.columns import compact_date, from_cents, from_nanos, integer_or_null, nanos_to_date
 from civicdata.operators.frames import code_equals, payment_summary
 from civicdata.sources.lake import read_partitioned
+from civicdata.sources.sinks import write_periods
 
 DEFAULT_TOWN = "6291"
 DEFAULT_AS_OF = dt.date(2025, 8, 1)
@@ -129,8 +130,7 @@ def promote_periods(spark: SparkSession, source: str, target: str) -> DataFrame:
     """
     df = (spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true")
           .option("pathGlobFilter", "*.parquet").parquet(source))
-    (df.distinct().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("PA").parquet(target))
+    write_periods(df.distinct(), target)
     return read_partitioned(spark, target, df.schema)
 
 

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from civicdata import runtime
 from civicdata.functions.columns import company_root, compact_date, integer_or_null
 from civicdata.operators.frames import code_equals, latest_in_scope, latest_per_key, payment_summary, where_period
+from civicdata.sources.sinks import rebalanced
 
 DEFAULT_TOWN = "6291"
 
@@ -197,11 +198,11 @@ def municipal_extract(spark: SparkSession, tables: dict[str, DataFrame], town: s
     tables["pgdas_atividade"].join(keys, ["id_pgdas", "CNPJ"], "left_semi") \
         .write.mode("overwrite").parquet(f"{out}/03100")
     faixa = tables["pgdas_faixa"]
-    faixa.filter(F.col("registro").isin(*BAND_RECORDS)).join(keys, ["id_pgdas", "CNPJ"], "left_semi") \
-        .write.mode("overwrite").partitionBy("registro").parquet(f"{out}/bands")
+    bands = faixa.filter(F.col("registro").isin(*BAND_RECORDS)).join(keys, ["id_pgdas", "CNPJ"], "left_semi")
+    rebalanced(bands, ["registro"]).write.mode("overwrite").partitionBy("registro").parquet(f"{out}/bands")
     benefit = tables["pgdas_beneficio"]
-    benefit.filter(F.col("registro").isin("03111", "03112")).join(keys, ["id_pgdas", "CNPJ"], "left_semi") \
-        .write.mode("overwrite").partitionBy("registro").parquet(f"{out}/benefits")
+    benefits = benefit.filter(F.col("registro").isin("03111", "03112")).join(keys, ["id_pgdas", "CNPJ"], "left_semi")
+    rebalanced(benefits, ["registro"]).write.mode("overwrite").partitionBy("registro").parquet(f"{out}/benefits")
     return scope
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicdata.operators.frames import widen_floats
+from civicdata.sources.sinks import write_periods
 
 log = logging.getLogger(__name__)
 
@@ -130,7 +131,7 @@ def consolidate(spark: SparkSession, root: str, out: str, period: str | None = N
         if period is not None:
             df = df.filter(F.col("PA") == F.lit(period))
         target = f"{out.rstrip('/')}/{t}"
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("PA").parquet(target))
+        write_periods(df, target)
         written = read_partitioned(spark, target, df.schema)
         if period is not None:
             written = written.filter(F.col("PA") == F.lit(period))

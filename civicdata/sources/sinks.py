@@ -13,9 +13,20 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def rebalanced(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Prepare ``df`` for a write partitioned by ``by``.
+
+    The rebalance hint lets adaptive execution group rows by the partition
+    columns, split a partition value that holds a large share of the rows
+    over several tasks and merge small ones, so the write produces few,
+    evenly sized files instead of one file per task and partition value.
+    """
+    return df.hint("rebalance", *by)
+
+
 def write_periods(df: DataFrame, path: str, by: Sequence[str] = ("PA",)) -> None:
     """Write partitioned by ``by``, replacing only the partitions present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rebalanced(df, by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by).parquet(path))
 
 
