@@ -202,13 +202,18 @@ def candidates(raw: DataFrame, photos: DataFrame | None = None,
 
 def load_election_table(spark: SparkSession, path: str, kind: str, table: str, table_path: str | None = None,
                         **options) -> DataFrame:
-    """Read one kind of election file (``places``, ``profiles`` or ``results``), clean it and append it."""
+    """Read one kind of election file (``places``, ``profiles`` or ``results``), clean it and append it.
+
+    The text is parsed once: the cleaned rows are written to the checkpoint
+    folder and both the append and the returned rows read that copy.
+    """
     columns, transform = {
         "places": (POLLING_PLACE_COLUMNS, polling_places),
         "profiles": (PROFILE_COLUMNS, voter_profiles),
         "results": (RESULT_COLUMNS, results),
     }[kind]
-    cleaned = transform(read_election_files(spark, path, columns), **options)
+    cleaned = runtime.cut_lineage(transform(read_election_files(spark, path, columns), **options), spark,
+                                  f"election_{kind}")
     append_table(cleaned, table, table_path)
     return cleaned
 
@@ -218,7 +223,7 @@ def load_candidates(spark: SparkSession, path: str, photos_path: str | None, bas
     """Load one state's candidate files under ``path``, join their photos and append to ``table``."""
     raw = read_election_files(spark, path, CANDIDATE_COLUMNS, glob=glob)
     photos = photo_index(file_manifest(spark, photos_path), base_url) if photos_path else None
-    cleaned = candidates(raw, photos)
+    cleaned = runtime.cut_lineage(candidates(raw, photos), spark, "election_candidates")
     append_table(cleaned, table, table_path)
     return cleaned
 

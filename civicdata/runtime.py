@@ -17,6 +17,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Private folders made for local sessions without the setting, by application id.
+_LOCAL_ROOTS: dict[str, str] = {}
 
 
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -30,16 +32,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     Raises on a cluster when the setting is missing, as a machine-local
     folder would not survive the loss of an executor.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs on a cluster")
-    root = tempfile.mkdtemp(prefix="civicdata-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
-    return root
+    if sc.applicationId not in _LOCAL_ROOTS:
+        root = tempfile.mkdtemp(prefix="civicdata-")
+        sc.setCheckpointDir(os.path.join(root, "rdd"))
+        _LOCAL_ROOTS[sc.applicationId] = root
+    return _LOCAL_ROOTS[sc.applicationId]
 
 
 def new_dir(spark: SparkSession, job: str) -> str:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,7 +102,8 @@ def route_files(manifest: DataFrame, patterns: Sequence[str], prefix: str = "df_
 
 
 def consolidate(spark: SparkSession, root: str, out: str, period: str | None = None,
-                types: Sequence[str] = RECORD_TYPES, prefix: str = "df_") -> tuple[DataFrame, list[str]]:
+                types: Sequence[str] = RECORD_TYPES, prefix: str = "df_",
+                parallel_types: int = 4) -> tuple[DataFrame, list[str]]:
     """Consolidate raw record files into one dataset per record type, partitioned by ``PA``.
 
     Files under ``root`` are routed to record types by path; each type is read
@@ -123,10 +125,7 @@ def consolidate(spark: SparkSession, root: str, out: str, period: str | None = N
     skipped = [t for t in types if t not in by_type]
     if skipped:
         log.warning("record types without files: %s", ", ".join(skipped))
-    counts = []
-    for t in types:
-        if t not in by_type:
-            continue
+    def one(t: str) -> DataFrame:
         df = widen_floats(spark.read.option("mergeSchema", "true").parquet(*by_type[t]))
         if period is not None:
             df = df.filter(F.col("PA") == F.lit(period))
@@ -135,8 +134,14 @@ def consolidate(spark: SparkSession, root: str, out: str, period: str | None = N
         written = read_partitioned(spark, target, df.schema)
         if period is not None:
             written = written.filter(F.col("PA") == F.lit(period))
-        counts.append(written.groupBy("PA").agg(F.count(F.lit(1)).alias("n_rows"))
-                      .select(F.lit(t).alias("registro"), F.col("PA").cast("string").alias("PA"), "n_rows"))
+        return (written.groupBy("PA").agg(F.count(F.lit(1)).alias("n_rows"))
+                .select(F.lit(t).alias("registro"), F.col("PA").cast("string").alias("PA"), "n_rows"))
+
+    # Record types are independent jobs; running them side by side keeps the
+    # cluster busy when some types are small.
+    present = [t for t in types if t in by_type]
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_types, len(present)))) as pool:
+        counts = list(pool.map(one, present))
     if not counts:
         return spark.createDataFrame([], "registro string, PA string, n_rows long"), skipped
     result = counts[0]
