@@ -6,8 +6,6 @@ import io
 import os
 import zipfile
 
-import pytest
-from pyspark.sql import functions as F
 
 from civicdata.plans import slips
 from civicdata.sources import archives, delimited, lake, sinks
