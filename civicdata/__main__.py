@@ -1,6 +1,7 @@
 """Run one pipeline job from the command line and write its result.
 
-    spark-submit -m civicdata paid_slips /data/lake --town 6291 --out /data/out/paid_slips
+    python -m civicdata paid_slips /data/lake --town 6291 --out /data/out/paid_slips
+    spark-submit --py-files civicdata.zip civicdata/__main__.py paid_slips /data/lake --town 6291
     python -m civicdata --list
 
 Jobs are the ``*_job(spark, root, ...)`` functions of the plan modules; extra

@@ -2,7 +2,7 @@
 
 The electoral court publishes Latin-1 ``;`` files whose headers vary between
 releases; loaders keep the allow-listed columns by trimmed, lower-cased header
-name.  Keys concatenate codes without a separator, as the published tables do
+name.  Keys concatenate codes without a separator, the established key format
 (zone 1 section 23 collides with zone 12 section 3; ``compose_key`` takes a
 separator for new tables).  Candidate names are folded to ASCII keys (NFKD,
 letters and digits only) so that spelling variants meet in one key.

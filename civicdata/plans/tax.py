@@ -268,7 +268,8 @@ def establishment_revenue(activities: DataFrame, decl: DataFrame, estab: DataFra
                           town: str = DEFAULT_TOWN, fan_out: bool = True) -> DataFrame:
     """Activity rows (03100) of current declarations, once per local establishment of the declaration.
 
-    The repetition reproduces the published report, whose sums overcount;
+    The repetition is the report's definition (one copy per local
+    establishment), so sums over it overcount;
     ``fan_out=False`` returns each activity row once instead.
     """
     cur = current_ids(decl).select(F.col("Pgdasd_ID_Declaracao").alias("id_pgdas"))
