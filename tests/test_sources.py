@@ -126,3 +126,12 @@ def test_period_promotion_replaces_only_present_periods(spark, scratch_dir):
     again = slips.promote_periods(spark, f"{scratch_dir}/waiting", target)
     got = sorted(tuple(r) for r in again.select("NumDas", "PA").collect())
     assert got == [(1, "202201"), (2, "202202")]
+
+
+def test_extract_archives_streams_members_to_files(spark, scratch_dir):
+    _zip(f"{scratch_dir}/z/c.zip", {"d/c1.csv": "A;B\n5;6\n".encode(), "d/skip.txt": b"x"})
+    written = archives.extract_archives(spark, f"{scratch_dir}/z", f"{scratch_dir}/landed", contains=[".csv"],
+                                        chunk=3).collect()
+    assert [(r["member"], r["bytes"]) for r in written] == [("c/d/c1.csv", 8)]
+    df = delimited.read_delimited(spark, f"{scratch_dir}/landed")
+    assert [tuple(r) for r in df.select("A", "B").collect()] == [("5", "6")]
