@@ -31,3 +31,22 @@ def test_live_vote_totals_batch_form(spark, request, folder):
     root = request.getfixturevalue(folder)
     res = spark.read.parquet(f"{root}/resultado_secao.parquet")
     assert_same_rows(elections.live_vote_totals(res), reference_sql("live_vote_totals"), root)
+
+
+def test_contact_list_keeps_only_activities_in_the_lookup(spark):
+    # Made-up registry rows: two active shops in town 0001, one of them with an activity missing from the lookup.
+    cols = registry.ESTABLISHMENT_COLUMNS
+    def est_row(basico, cnae, email):
+        row = dict.fromkeys(cols)
+        row.update(CNPJ_BASICO=basico, CNPJ_ORDEM="0001", CNPJ_DV="00", SITUACAO_CADASTRAL="02", MUNICIPIO="0001",
+                   CNAE_PRINCIPAL=cnae, E_MAIL=email, DDD1="21", TEL1="5555")
+        return tuple(row[c] for c in cols)
+    est = spark.createDataFrame([est_row("11111111", "4711302", " Loja@Mail.com"),
+                                 est_row("22222222", "4712100", "outra@mail.com")],
+                                ", ".join(f"{c} string" for c in cols))
+    companies = spark.createDataFrame([("11111111", "12.345 Loja Um"), ("22222222", "Loja Dois")],
+                                      "cnpj_basico string, RAZAO_SOCIAL string")
+    activities = spark.createDataFrame([("4711302", "comércio varejista")], "cnae string, descricao string")
+    rows = registry.contact_list(registry.establishments(est), companies, activities, "0001").collect()
+    assert [tuple(r) for r in rows] == [("11111111000100", "LOJA UM", "215555", " loja@mail.com", "4711302",
+                                         "COMÉRCIO VAREJISTA")]
