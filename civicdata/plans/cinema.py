@@ -285,6 +285,18 @@ def exhibitor_registry_match(raw: DataFrame, registry: DataFrame) -> DataFrame:
                     F.col("_m.MUNICIPIO").alias("MUNICIPIO"), "sessoes")
 
 
+def exhibitor_room_activity(box: DataFrame) -> DataFrame:
+    """Per exhibitor and state: distinct rooms, first and last show day and number of show days.
+
+    Rooms that stopped reporting show up as an early ``ultimo_dia``.  Rows
+    without a show date count towards the rooms only.
+    """
+    day = F.to_date("data_exibicao")
+    return (box.groupBy("registro_exibidor", "uf_sala_complexo")
+            .agg(F.count_distinct("registro_sala").alias("salas"), F.min(day).alias("primeiro_dia"),
+                 F.max(day).alias("ultimo_dia"), F.count_distinct(day).alias("dias_com_sessao")))
+
+
 def film_daily_audience(box: DataFrame) -> DataFrame:
     """Audience per film and show day, each session once."""
     return (sessions(box).filter(F.col("data_exibicao").isNotNull())
@@ -381,5 +393,9 @@ def exhibitor_registry_match_job(spark: SparkSession, root: str) -> DataFrame:
                                     runtime.load(spark, root, "estabelecimento_rfb"))
 
 
+def exhibitor_room_activity_job(spark: SparkSession, root: str) -> DataFrame:
+    return exhibitor_room_activity(cleaned_box_office_job(spark, root))
+
+
 def film_audience_forecast_job(spark: SparkSession, root: str, horizon: int = 7) -> DataFrame:
     return film_audience_forecast(cleaned_box_office_job(spark, root), horizon)

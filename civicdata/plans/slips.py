@@ -119,6 +119,28 @@ def slip_balance_check(slips: DataFrame, payments: DataFrame, tolerance: float =
     return j.select("NumDas", "Vltotal", pago.alias("pago"), situacao.alias("situacao"))
 
 
+def payment_delay_profile(payments: DataFrame, slips: DataFrame) -> DataFrame:
+    """Payment punctuality per month of the due date.
+
+    For dated payments of known slips: ``pagamentos`` (payments), ``em_dia``
+    (paid on or before the due date), ``atrasados`` (paid after it),
+    ``atraso_medio`` (mean days late of the late ones, null when none) and
+    ``atraso_max``.  Every payment row counts.
+    """
+    due = _distinct_slips(slips).select(F.col("NumDas").alias("numero_das"),
+                                        nanos_to_date("Dtvenc").alias("vencimento"))
+    pays = (payments.select("numero_das", compact_date("data_arrecadacao").alias("pago_em"))
+            .filter(F.col("pago_em").isNotNull()).join(due, "numero_das"))
+    delay = F.datediff("pago_em", "vencimento")
+    late = F.when(delay > 0, delay)
+    return (pays.groupBy(F.date_format("vencimento", "yyyy-MM").alias("mes_vencimento"))
+            .agg(F.count(F.lit(1)).alias("pagamentos"),
+                 F.count(F.when(delay <= 0, F.lit(1))).alias("em_dia"),
+                 F.count(late).alias("atrasados"),
+                 F.avg(late).alias("atraso_medio"),
+                 F.max(late).alias("atraso_max")))
+
+
 def promote_periods(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Promote waiting slip detail files to the ready area, one period at a time in one job.
 
@@ -183,5 +205,9 @@ def orphan_payments_job(spark: SparkSession, root: str) -> DataFrame:
     return orphan_payments(runtime.load(spark, root, "das_pagamento"), runtime.load(spark, root, "das_guia"))
 
 
+def payment_delay_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    return payment_delay_profile(runtime.load(spark, root, "das_pagamento"), runtime.load(spark, root, "das_guia"))
+
+
 def slip_balance_check_job(spark: SparkSession, root: str) -> DataFrame:
     return slip_balance_check(runtime.load(spark, root, "das_guia"), runtime.load(spark, root, "das_pagamento"))

@@ -35,6 +35,7 @@ JOBS = {
     "late_payments": slips.late_payments_job,
     "orphan_payments": slips.orphan_payments_job,
     "slip_balance_check": slips.slip_balance_check_job,
+    "payment_delay_profile": slips.payment_delay_profile_job,
 }
 
 
