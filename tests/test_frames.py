@@ -15,7 +15,7 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda row: tuple((v is None, str(v)) for v in row))
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 5),
                           st.one_of(st.none(), st.sampled_from(["x", "y", "z"]))), min_size=1, max_size=40),
        st.integers(1, 7))

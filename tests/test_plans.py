@@ -42,3 +42,19 @@ def test_scan_reads_only_needed_columns(spark, small):
 def test_top1_is_limited_before_the_shuffle(spark, small):
     text = plan_text(tax.latest_establishment_filing_job(spark, small))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+@pytest.mark.parametrize("job", [slips.slip_dates_decoded_job, slips.late_payments_job, slips.overdue_unpaid_slips_job,
+                                 cinema.box_office_daily_by_state_job, cinema.late_reported_sessions_job,
+                                 tax.declaration_refiling_history_job, elections.turnout_by_municipality_job])
+def test_results_do_not_depend_on_the_session_time_zone(spark, odd, job):
+    def rows():
+        return sorted(map(str, job(spark, odd).collect()))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = rows()
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        assert rows() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
