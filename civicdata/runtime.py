@@ -11,9 +11,12 @@ told to use it, so later jobs agree on the location.
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
+
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -21,6 +24,16 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 _LOCAL_ROOTS: dict[str, str] = {}
 
 
+def ship_by_value(module_name: str) -> None:
+    """Send the code of ``module_name`` with each job that runs it on the executors.
+
+    Functions that run in Python workers (``mapInPandas``) are pickled by
+    value instead of by import, so executors need no installed copy of this
+    package and always run the same code as the driver.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
