@@ -87,9 +87,12 @@ def ascii_key(c: ColumnOrName) -> Column:
     src, dst, multi = folding_tables()
     s = F.coalesce(_col(c), F.lit(""))
     if multi:
-        expanded = s
-        for ch, folded in multi:
-            expanded = F.replace(expanded, F.lit(ch), F.lit(folded))
+        # Characters that fold to several letters are looked up one by one in
+        # a literal map (a flat expression, whatever the size of the table),
+        # only for values that contain one of them.
+        table = F.create_map(*[F.lit(x) for ch, folded in multi for x in (ch, folded)])
+        expanded = F.array_join(F.transform(F.split(s, ""), lambda ch: F.coalesce(F.try_element_at(table, ch), ch)),
+                                "")
         multi_class = "[" + "".join(_regex_escape(ch) for ch, _ in multi) + "]"
         s = F.when(s.rlike(multi_class), expanded).otherwise(s)
     s = F.translate(s, src, dst)

@@ -7,9 +7,9 @@ expressions that run inside whole-stage code generation:
 
 * a ``translate`` map for every code point whose folded form is exactly one
   ASCII letter or digit (``'É' -> 'E'``, ``'º' -> 'o'``, ``'Ａ' -> 'A'``);
-* a chain of ``replace`` calls for the code points that fold to several
-  characters (``'½' -> '12'``, ``'Ǆ' -> 'DZ'``, ``'™' -> 'TM'``), evaluated
-  only for values that contain one of them.
+* a literal map for the code points that fold to several characters
+  (``'½' -> '12'``, ``'Ǆ' -> 'DZ'``, ``'™' -> 'TM'``), applied character by
+  character and only to values that contain one of them.
 
 Whatever is left that is not ``[A-Za-z0-9]`` is removed by one regular
 expression, which also covers every code point whose decomposition holds no

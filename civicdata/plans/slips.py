@@ -30,8 +30,9 @@ SLIP_COLUMNS = ["NumDas", "Cnpj", "DtgGeracao", "Dtvenc", "Dtvalcalc", "Vltotal"
 
 
 def _distinct_slips(slips: DataFrame) -> DataFrame:
-    # Slip rows equal in NumDas are exact copies.
-    return slips.dropDuplicates(["NumDas"])
+    # Slip rows equal in NumDas are exact copies, so the distinct rows are one per
+    # slip; a whole-row distinct plans as a hash aggregate.
+    return slips.distinct()
 
 
 def municipal_slip_details(details: DataFrame, town: str = DEFAULT_TOWN) -> DataFrame:

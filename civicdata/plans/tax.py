@@ -80,8 +80,10 @@ def municipal_scope(estab: DataFrame, town: str, pa_from: str | None = None,
 
 
 def _distinct_declarations(decl: DataFrame) -> DataFrame:
-    # Rows equal in id are exact copies, so one row per id is the distinct table.
-    return decl.dropDuplicates(["Pgdasd_ID_Declaracao"])
+    # Rows equal in id are exact copies, so the distinct rows are one row per id.
+    # A whole-row distinct plans as a hash aggregate; keeping one row per id
+    # with dropDuplicates would need a sort-based aggregate over string columns.
+    return decl.distinct()
 
 
 # --------------------------------------------------------------------------
