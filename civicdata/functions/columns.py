@@ -9,7 +9,7 @@ a function is asked to be strict.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -299,19 +299,25 @@ _DV1_WEIGHTS = (5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2)       # weights of the first
 _DV2_WEIGHTS = (6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2)    # weights of the second CNPJ check digit
 
 
-def _check_digit(digits: Iterable[Column], weights: Sequence[int]) -> Column:
-    total = None
-    for d, w in zip(digits, weights):
-        term = d * F.lit(w)
-        total = term if total is None else total + term
+def _weighted_sum(digits: Column, weights: Sequence[int]) -> Column:
+    return F.aggregate(F.zip_with(digits, F.array(*[F.lit(w) for w in weights]), lambda d, w: d * w),
+                       F.lit(0), lambda acc, x: acc + x)
+
+
+def _check_digit(total: Column) -> Column:
     r = F.pmod(total, F.lit(11))
     return F.when(r < 2, F.lit(0)).otherwise(F.lit(11) - r)
 
 
 def cnpj_check_digits(first12: ColumnOrName) -> Column:
-    """Expected two check digits of a CNPJ from its first 12 characters; null unless all are digits."""
+    """Expected two check digits of a CNPJ from its first 12 characters; null unless all are digits.
+
+    The digits are split once into an array and weighted with ``zip_with`` /
+    ``aggregate``, which keeps the expression small (twelve separate
+    substring terms per sum compile to a much larger and slower program).
+    """
     s = _col(first12)
-    digits = [F.substring(s, i, 1).cast("int") for i in range(1, 13)]
-    d1 = _check_digit(digits, _DV1_WEIGHTS)
-    d2 = _check_digit(digits + [d1], _DV2_WEIGHTS)
+    digits = F.transform(F.split(s, ""), lambda x: x.cast("int"))
+    d1 = _check_digit(_weighted_sum(digits, _DV1_WEIGHTS))
+    d2 = _check_digit(_weighted_sum(digits, _DV2_WEIGHTS[:12]) + d1 * F.lit(_DV2_WEIGHTS[12]))
     return F.when(s.rlike(r"^[0-9]{12}$"), F.concat(d1.cast("string"), d2.cast("string")))
