@@ -135,3 +135,21 @@ def test_extract_archives_streams_members_to_files(spark, scratch_dir):
     assert [(r["member"], r["bytes"]) for r in written] == [("c/d/c1.csv", 8)]
     df = delimited.read_delimited(spark, f"{scratch_dir}/landed")
     assert [tuple(r) for r in df.select("A", "B").collect()] == [("5", "6")]
+
+
+def test_type_inference_on_request(spark, scratch_dir):
+    _write(f"{scratch_dir}/t.csv", "n;x;d\n1;2.5;abc\n2;3.0;\n")
+    df = delimited.read_delimited(spark, scratch_dir, infer=True)
+    assert dict(df.dtypes) == {"n": "int", "x": "double", "d": "string"}
+    assert sorted(tuple(r) for r in df.collect()) == [(1, 2.5, "abc"), (2, 3.0, None)]
+
+
+def test_table_sinks(spark, scratch_dir):
+    df = spark.createDataFrame([("1", "2024-01-02")], "id string, dia string")
+    sinks.append_table(df, "sink_case", f"{scratch_dir}/t")
+    sinks.append_table(df, "sink_case")
+    assert spark.table("sink_case").count() == 2
+    sinks.replace_table(df, "sink_case_typed", f"{scratch_dir}/typed", types={"id": "bigint", "dia": "date"})
+    assert dict(spark.table("sink_case_typed").dtypes) == {"id": "bigint", "dia": "date"}
+    view = sinks.publish_view(spark, "sink_case_view", df.filter("id = '1'"))
+    assert view.count() == 1 and spark.table("sink_case_view").count() == 1
