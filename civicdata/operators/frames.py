@@ -162,6 +162,22 @@ def enrich(df: DataFrame, other: DataFrame, on, columns: Sequence[str] | None =
     return df.join(other, on, "left")
 
 
+def salted_join(big: DataFrame, small: DataFrame, on: Sequence[str], salts: int = 16,
+                seed: int = 17) -> DataFrame:
+    """Inner equi-join that spreads every key of ``big`` over ``salts`` tasks.
+
+    ``big`` rows get a random salt in ``[0, salts)`` and ``small`` rows are
+    repeated once per salt, so a key holding a large share of ``big`` is
+    joined by ``salts`` tasks instead of one, whatever else shares its stage.
+    The result is the plain join's: each ``big`` row meets each matching
+    ``small`` row exactly once.  ``small`` grows ``salts`` times, so keep it
+    the smaller side.
+    """
+    salted = big.withColumn("_salt", (F.rand(seed) * salts).cast("int"))
+    spread = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(spread, [*on, "_salt"]).drop("_salt")
+
+
 # --------------------------------------------------------------------------
 # Set operations
 # --------------------------------------------------------------------------

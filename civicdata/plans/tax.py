@@ -33,7 +33,9 @@ from pyspark.sql import functions as F
 
 from civicdata import runtime
 from civicdata.functions.columns import company_root, compact_date, integer_or_null
-from civicdata.operators.frames import code_equals, latest_in_scope, latest_per_key, payment_summary, where_period
+from civicdata.operators.frames import (
+    code_equals, latest_in_scope, latest_per_key, payment_summary, salted_join, where_period,
+)
 from civicdata.sources.sinks import rebalanced
 
 DEFAULT_TOWN = "6291"
@@ -278,7 +280,9 @@ def establishment_revenue(activities: DataFrame, decl: DataFrame, estab: DataFra
     acts = activities.join(cur, "id_pgdas", "left_semi")
     local = estab.filter(F.col("Cod_TOM") == F.lit(town)).select("id_pgdas", F.col("CNPJ").alias("_local"))
     if fan_out:
-        return acts.join(local.distinct(), "id_pgdas").select(*activities.columns)
+        # One declaration may hold a large share of the activity rows; the
+        # salted join spreads its rows over several tasks.
+        return salted_join(acts, local.distinct(), ["id_pgdas"]).select(*activities.columns)
     return acts.join(local, "id_pgdas", "left_semi")
 
 

@@ -58,3 +58,44 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, odd, job):
         assert rows() == utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_hot_declaration_is_spread_and_still_exact(spark):
+    # Made-up tax rows: declaration HOT holds a third of all activity rows and has two local establishments.
+    from pyspark.sql import functions as F
+
+    n = 30000
+    acts = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise(F.format_string("D%05d", F.col("id") % 997))
+        .alias("id_pgdas"), F.lit("00000001000100").alias("CNPJ"), F.lit("01").alias("tipo_ativ"),
+        F.col("id").cast("double").alias("Vlrativ"), F.lit("202401").alias("PA"))
+    ids = acts.select("id_pgdas").distinct()
+    decl = ids.select(F.col("id_pgdas").alias("Pgdasd_ID_Declaracao"), F.lit(None).cast("timestamp_ntz")
+                      .alias("Pgdasd_Dt_Transmissao"), F.concat(F.lit("R"), F.col("id_pgdas")).alias("Cnpjmatriz"),
+                      F.lit("202401").alias("PA"), F.lit(1.0).alias("Rpa"), F.lit("O").alias("Operacao"),
+                      F.lit("C").alias("Regime"), F.lit(None).cast("double").alias("RpaC"))
+    estab = ids.select("id_pgdas", F.lit("00000001000100").alias("CNPJ"), F.lit("202401").alias("PA"),
+                       F.lit("RJ").alias("Uf"), F.lit("6291").alias("Cod_TOM")).unionByName(
+        spark.createDataFrame([("HOT", "00000001000200", "202401", "RJ", "6291")],
+                              "id_pgdas string, CNPJ string, PA string, Uf string, Cod_TOM string"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "true",
+                "spark.sql.adaptive.skewJoin.enabled": "true",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16KB",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        out = tax.establishment_revenue(acts, decl, estab, "6291")
+        assert out.count() == n + n // 3   # every row once, the hot declaration's rows twice
+        # The hot declaration's rows are joined by several tasks, not one.
+        tasks = out.filter(F.col("id_pgdas") == "HOT").select(F.spark_partition_id()).distinct().count()
+        assert tasks > 1
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
