@@ -171,7 +171,7 @@ def activity_revenue(activities: DataFrame, decl: DataFrame, estab: DataFrame,
     Activities of establishments in other towns are included; nothing is summed.
     """
     ids = municipal_assessments(decl, estab, town).select(F.col("Pgdasd_ID_Declaracao").alias("id_pgdas"))
-    return activities.join(ids, "id_pgdas").select(*activities.columns)
+    return salted_join(activities, ids, ["id_pgdas"]).select(*activities.columns)
 
 
 def municipal_extract(spark: SparkSession, tables: dict[str, DataFrame], town: str, out: str,
@@ -228,7 +228,7 @@ def _audit_candidates(faixa: DataFrame, estab: DataFrame, status: str, town: str
     # The establishment is matched on the declaration id alone, not the CNPJ,
     # so a branch may take a sibling's town: that is the audit's definition.
     places = estab.filter(code_equals("Cod_TOM", town)).select("id_pgdas", "Uf", "Cod_TOM")
-    return band.join(places, "id_pgdas")
+    return salted_join(band, places, ["id_pgdas"])
 
 
 def iss_audit(faixa: DataFrame, estab: DataFrame, status: str = "11", town: str = DEFAULT_TOWN) -> DataFrame:
