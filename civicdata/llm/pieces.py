@@ -35,12 +35,27 @@ WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 NO_PAIR = np.iinfo(np.int64).max
 # Distinct words whose ids a task remembers; beyond that it starts afresh.
 REMEMBERED_WORDS = 1 << 19
+# Characters encoded together, which bounds a task's working memory (a longer word is encoded by itself).
+CHARS_AT_ONCE = 1 << 20
 
 
 def one_replacement_per_byte(error: UnicodeError) -> tuple[str, int]:
     return "�", error.start + 1
 
 
+def by_length(texts: list[str]) -> Iterator[list[str]]:
+    """Cut a list into groups of about ``CHARS_AT_ONCE`` characters."""
+    group, held = [], 0
+    for text in texts:
+        group.append(text)
+        held += len(text)
+        if held >= CHARS_AT_ONCE:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group
+
+
 class PieceModel:
     """A BPE vocabulary with byte fallback, identity normalisation and a space added in front of the text."""
 
@@ -197,14 +212,16 @@ class PieceModel:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, without begin or end ids."""
-        split = [WORD.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
-        new = list({word for words in split for word in words if word not in self.known})
-        if new:
-            self.known.update(zip(new, self.encode_words(new)))
-        find = self.known.__getitem__
-        return [np.frombuffer(b"".join(map(find, words)), np.int32) for words in split]
+        result = []
+        for group in by_length(texts):
+            split = [WORD.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in group]
+            if len(self.known) > REMEMBERED_WORDS:
+                self.known = {}
+            for new in by_length([word for word in set().union(*split) if word not in self.known]):
+                self.known.update(zip(new, self.encode_words(new)))
+            find = self.known.__getitem__
+            result += [np.frombuffer(b"".join(map(find, words)), np.int32) for words in split]
+        return result
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of ids; the space added in front is removed, and each invalid byte becomes U+FFFD."""
