@@ -27,6 +27,7 @@ A store is a Parquet dataset with one row per shard:
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -62,9 +63,9 @@ class ChunkTokenizer:
         split = [CHUNK.findall(text) for text in texts]
         if len(self.known) > REMEMBERED_CHUNKS:
             self.known = {}
-        new = list({chunk for chunks in split for chunk in chunks if chunk not in self.known})
+        new = [chunk for chunk in set().union(*split) if chunk not in self.known]
         for chunk, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[chunk] = np.array(found.ids, np.uint32).tobytes()
+            self.known[chunk] = array("I", found.ids).tobytes()
         find = self.known.__getitem__
         return [np.frombuffer(b"".join(map(find, chunks)), np.uint32) for chunks in split]
 
@@ -74,28 +75,42 @@ def load_tokenizer(path: str) -> ChunkTokenizer:
     return ChunkTokenizer(path)
 
 
+def sort_pairs(left: np.ndarray, right: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the pairs and the sorted pairs, each as ``left << 32 | right``."""
+    bits, places = size.bit_length(), len(left).bit_length()
+    pairs = left << 32 | right
+    if 2 * bits + places > 63:
+        order = np.argsort(pairs)
+        return order, pairs[order]
+    # Sorting numbers that end in their place is several times faster than sorting places by number.
+    packed = np.sort((left << bits | right) << places | np.arange(len(left)))
+    order = packed & ((1 << places) - 1)
+    return order, pairs[order]
+
+
 def compress(symbols: np.ndarray, ends: np.ndarray, first_rule: int, min_count: int,
-             max_rounds: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+             max_rounds: int, min_gain: float = 0.005) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Re-Pair ``symbols``: the shorter sequence, its place in the old one, and the rules.
 
     ``ends`` marks symbols that end a document; no pair begins there.  Each
     round replaces all pairs that occur ``min_count`` times or more; where two
-    such pairs overlap the more frequent one wins, then the left one.
+    such pairs overlap the more frequent one wins, then the left one.  The last
+    round is the one that shortens the sequence by less than ``min_gain``.
     """
     place, rules, size = np.arange(len(symbols)), [np.empty((0, 2), np.int64)], first_rule
     symbols = symbols.astype(np.int64)
     for _ in range(max_rounds):
         if len(symbols) < 2:
             break
-        pairs = np.where(ends[:-1], -1, symbols[:-1] << 32 | symbols[1:])
-        order = np.argsort(pairs)
-        ranked = pairs[order]
-        starts = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
+        begin = np.flatnonzero(~ends[:-1])
+        order, ranked = sort_pairs(symbols[begin], symbols[begin + 1], size)
+        order = begin[order]
+        starts = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1])[:len(ranked)])
         counts = np.diff(np.append(starts, len(ranked)))
-        often = (counts >= min_count) & (ranked[starts] >= 0)
+        often = counts >= min_count
         if not often.any():
             break
-        count, rule = np.empty(len(pairs), np.int64), np.empty(len(pairs), np.int64)
+        count, rule = np.zeros((2, len(symbols) - 1), np.int64)
         count[order] = np.repeat(np.where(often, counts, 0), counts)
         rule[order] = np.repeat(np.cumsum(often) - 1, counts)
         # A pair wins against its neighbours if it is more frequent; equal ones are taken alternately from the left.
@@ -114,6 +129,8 @@ def compress(symbols: np.ndarray, ends: np.ndarray, first_rule: int, min_count:
         ends = ends.copy()
         ends[chosen] = ends[chosen + 1]
         symbols, place, ends = symbols[kept], place[kept], ends[kept]
+        if len(chosen) < min_gain * len(kept):
+            break
     return symbols, place, np.concatenate(rules)
 
 
