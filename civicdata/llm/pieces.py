@@ -20,12 +20,14 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf, pandas_udf
 
 from civicdata import runtime
+from civicdata.llm.words import in_small_batches
 
 runtime.ship_by_value(__name__)
 
@@ -247,12 +249,14 @@ def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text", ids_
     ``model_path`` must be readable on the executors.
     """
 
-    @pandas_udf("array<int>")
-    def ids_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @arrow_udf("array<int>")
+    def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pd.Series(load_model(model_path).encode([text or "" for text in texts]), dtype=object)
+            found = load_model(model_path).encode([text or "" for text in texts.to_pylist()])
+            offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
+            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*found, np.empty(0, np.int32)])))
 
-    return docs.withColumn(ids_col, ids_of(F.col(text_col)))
+    return in_small_batches(docs).withColumn(ids_col, ids_of(F.col(text_col)))
 
 
 def decode_pieces(docs: DataFrame, model_path: str, ids_col: str = "piece_ids", text_col: str = "decoded") -> DataFrame:
@@ -264,4 +268,4 @@ def decode_pieces(docs: DataFrame, model_path: str, ids_col: str = "piece_ids",
             model = load_model(model_path)
             yield pd.Series(["" if ids is None else model.decode(ids) for ids in column], dtype=object)
 
-    return docs.withColumn(text_col, text_of(F.col(ids_col)))
+    return in_small_batches(docs).withColumn(text_col, text_of(F.col(ids_col)))

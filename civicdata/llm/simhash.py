@@ -33,6 +33,7 @@ from pyspark.sql.functions import pandas_udf
 from civicdata import runtime
 from civicdata.llm.cells import INDEXED, PROBING, deal_cells, whole_cells
 from civicdata.llm.components import components, join_labels
+from civicdata.llm.words import in_small_batches
 
 runtime.ship_by_value(__name__)
 
@@ -69,7 +70,7 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(text, shingle_words) for text in texts], dtype="int64")
 
-    return docs.select(F.col(id_col).alias("id"), of(F.col(text_col).cast("binary")).alias("fp"))
+    return in_small_batches(docs).select(F.col(id_col).alias("id"), of(F.col(text_col).cast("binary")).alias("fp"))
 
 
 def blocks_for(distinct: int, radius: int, shard: int = 64) -> int:

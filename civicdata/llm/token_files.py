@@ -40,6 +40,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from civicdata import runtime
+from civicdata.llm.words import in_small_batches
 
 runtime.ship_by_value(__name__)
 
@@ -195,7 +196,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, i
         if ids:
             yield pd.DataFrame([pack_shard(shard, ids, tokens, first_rule, min_count, max_rounds)])
 
-    (docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    (in_small_batches(docs).select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
      .repartitionByRange("id").sortWithinPartitions("id", "text")
      .mapInPandas(pack, STORE).write.parquet(path))
 

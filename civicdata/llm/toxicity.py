@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from civicdata import runtime
+from civicdata.llm.words import in_small_batches
 
 runtime.ship_by_value(__name__)
 
@@ -69,18 +70,18 @@ def logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -60, 60)))
 
 
-def telling_features(counts: list[Counter], grades: np.ndarray, min_texts: int, min_z: float) -> list[str]:
-    """Features found in significantly more or fewer of the texts with a grade above 0 than of the others."""
+def telling_features(found_in: Iterable[Iterable[str]], grades: np.ndarray, min_texts: int, min_z: float) -> list[str]:
+    """Features found in significantly more of the texts with a grade above 0 than of the others."""
     bad, good = Counter(), Counter()
-    for found, grade in zip(counts, grades):
-        (bad if grade > 0 else good).update(found.keys())
+    for found, grade in zip(found_in, grades):
+        (bad if grade > 0 else good).update(found)
     n_bad, n_good = max(int((grades > 0).sum()), 1), max(int((grades == 0).sum()), 1)
     told = []
-    for feature in bad.keys() | good.keys():
+    for feature in bad:  # a feature found in good texts only is no sign of severity
         b, g = bad[feature], good[feature]
         share = (b + g + 1) / (n_bad + n_good + 2)
         z = (b / n_bad - g / n_good) / np.sqrt(share * (1 - share) * (1 / n_bad + 1 / n_good))
-        if b + g >= min_texts and abs(z) >= min_z:
+        if b + g >= min_texts and z >= min_z:
             told.append(feature)
     return sorted(told)
 
@@ -95,10 +96,11 @@ def fit_severity(texts: list[str | None], grades: np.ndarray, min_texts: int = 5
     top = int(grades.max()) if len(grades) else 0
     if top == 0 or grades.min() > 0:
         return SeverityModel({}, np.full(1, np.inf))
-    counts = [Counter(f for word in distinct_words(text) for f in features_of(word)) for text in texts]
-    names = telling_features(counts, grades, min_texts, min_z)
+    # The texts are read twice, so that only the features in use are held.
+    count = lambda text: Counter(f for word in distinct_words(text) for f in features_of(word))
+    names = telling_features(map(count, texts), grades, min_texts, min_z)
     place = {name: i for i, name in enumerate(names)}
-    entries = [(row, place[f], n) for row, found in enumerate(counts) for f, n in found.items() if f in place]
+    entries = [(row, place[f], n) for row, found in enumerate(map(count, texts)) for f, n in found.items() if f in place]
     rows, cols, values = (np.array(x) for x in zip(*entries)) if entries else (np.empty(0, int),) * 3
     # Parameters: weights, first threshold, logarithms of the gaps between thresholds.
     p = np.concatenate([np.zeros(len(names)), [1.0], np.zeros(top - 1)])
@@ -134,9 +136,8 @@ def fit_severity(texts: list[str | None], grades: np.ndarray, min_texts: int = 5
 def grade_by_density(texts: list[str | None], toxic: np.ndarray, grades: int = 3) -> np.ndarray:
     """Turn yes-or-no labels into grades: toxic texts in equal parts by how many telling words they hold."""
     toxic = np.asarray(toxic, int)
-    words = [distinct_words(text) for text in texts]
-    told = set(telling_features([Counter(w) for w in words], toxic, 5, 6.0))
-    density = np.array([len(w & told) for w in words])
+    told = set(telling_features(map(distinct_words, texts), toxic, 5, 6.0))
+    density = np.array([len(distinct_words(text) & told) for text in texts], int)
     cuts = np.quantile(density[toxic > 0], np.arange(1, grades) / grades) if toxic.any() else []
     return np.where(toxic > 0, 1 + np.searchsorted(cuts, density, side="left"), 0)
 
@@ -163,11 +164,11 @@ def score_severity(docs: DataFrame, model: SeverityModel, text_col: str = "text"
                 known = {}
             yield pd.Series(model.severity(model.scores(texts, known)))
 
-    return docs.withColumn(into, severity(F.col(text_col)))
+    return in_small_batches(docs).withColumn(into, severity(F.col(text_col)))
 
 
 def train(spark: SparkSession, docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          label_col: str = "toxic", per_label: int = 3000) -> SeverityModel:
+          label_col: str = "toxic", per_label: int = 2000) -> SeverityModel:
     """Fit a model on at most ``per_label`` toxic and as many other texts of ``labels``."""
     sample = labelled_sample(docs, labels, id_col, text_col, label_col, per_label)
     texts, toxic = sample["text"].tolist(), sample["label"].to_numpy(int)

@@ -10,6 +10,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 # The two characters outside ASCII whose lower-case form begins with an ASCII letter.
 LOWERED_INTO_ASCII = ("K", "İ")
+TEXTS_PER_BATCH = 1000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -35,3 +36,14 @@ def unused_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
+
+
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, whose session from now on sends at most ``TEXTS_PER_BATCH`` rows at a time to Python.
+
+    Rows hold whole documents, and a batch is held in memory several times over.
+    """
+    conf, key = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(key)) <= TEXTS_PER_BATCH:
+        conf.set(key, str(TEXTS_PER_BATCH))
+    return df
