@@ -11,6 +11,7 @@ Jobs are the ``*_job(spark, root, ...)`` functions of the plan modules; extra
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
@@ -28,6 +29,19 @@ def jobs() -> dict:
     return found
 
 
+def typed(job, name: str, value: str):
+    """``value`` as the type of the job's default for option ``name``; other options stay text."""
+    found = inspect.signature(job).parameters.get(name)
+    default = None if found is None else found.default
+    if isinstance(default, bool):
+        return value.lower() in ("true", "yes", "1")
+    if isinstance(default, dt.date):
+        return dt.date.fromisoformat(value)
+    if isinstance(default, (list, tuple)):
+        return value.split(",")
+    return type(default)(value) if isinstance(default, (int, float)) else value
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="civicdata", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -46,7 +60,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r} or missing root")
     params = {}
     for key, value in zip(extra[::2], extra[1::2]):
-        params[key.lstrip("-").replace("-", "_")] = value
+        name = key.lstrip("-").replace("-", "_")
+        params[name] = typed(available[args.job], name, value)
 
     from pyspark.sql import SparkSession
 

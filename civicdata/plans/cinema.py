@@ -260,7 +260,7 @@ def approx_audience_quantiles_by_state(box: DataFrame, accuracy: int = 10000) ->
                                           for i, n in enumerate(["p50", "p90", "p99"])]))
 
 
-def approx_distinct_rooms_by_film(raw: DataFrame, lg_k: int = 12) -> DataFrame:
+def approx_distinct_rooms_by_film(raw: DataFrame, lg_k: int = 15) -> DataFrame:
     """Approximate number of distinct rooms that showed each film.
 
     Mergeable HLL sketches (2^lg_k buckets) that stay exact while a film has

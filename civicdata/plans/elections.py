@@ -69,7 +69,7 @@ RESULT_COLUMNS = [
 RESULT_COUNTS = ["qt_aptos", "qt_comparecimento", "qt_abstencoes", "qt_votos", "nr_junta_apuradora",
                  "nr_turma_apuradora"]
 RESULT_DATES = ["dt_geracao", "dt_pleito"]
-RESULT_DATETIMES = ["dt_bu_recebido", "dt_abertura", "dt_encerramento", "dt_emissao_bu"]
+RESULT_DATETIMES = ["dt_bu_recebido", "dt_carga_urna_efetivada", "dt_abertura", "dt_encerramento", "dt_emissao_bu"]
 
 # Allow-listed columns of the published candidate files.
 CANDIDATE_COLUMNS = [

@@ -67,7 +67,7 @@ def contact_list(est: DataFrame, companies: DataFrame, activities: DataFrame, to
     telefone, email, CNAE, DESCRICAO_CNAE``.
     """
     e = _with_id(est).filter((F.col("MUNICIPIO") == F.lit(town)) & F.col("SITUACAO_CADASTRAL").isin(*statuses)
-                             & F.col("E_MAIL").isNotNull())
+                             & (F.trim("E_MAIL") != ""))
     comp = companies.select(F.col("cnpj_basico").alias("CNPJ_BASICO"), "RAZAO_SOCIAL")
     acts = activities.select(F.col("cnae").alias("CNAE_PRINCIPAL"), F.col("cnae").alias("CNAE"), "descricao")
     j = e.join(comp, "CNPJ_BASICO", "left").join(acts, "CNAE_PRINCIPAL", "left")

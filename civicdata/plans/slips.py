@@ -81,15 +81,15 @@ def slip_dates_decoded(slips: DataFrame) -> DataFrame:
 def overdue_unpaid_slips(slips: DataFrame, payments: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Slips due before ``as_of`` with no payment row at all, with days overdue at ``as_of``."""
     ref = F.lit(as_of)
-    due = _distinct_slips(slips).select("NumDas", "Cnpj", nanos_to_date("Dtvenc").alias("vencimento"), "Vltotal")
+    due = _distinct_slips(slips.select("NumDas", "Cnpj", "Dtvenc", "Vltotal")).select("NumDas", "Cnpj", nanos_to_date("Dtvenc").alias("vencimento"), "Vltotal")
     unpaid = due.filter(F.col("vencimento") < ref) \
-        .join(payments.select(F.col("numero_das").alias("NumDas")), "NumDas", "left_anti")
+        .join(payments.select(F.col("numero_das").alias("NumDas")).distinct(), "NumDas", "left_anti")
     return unpaid.withColumn("dias_atraso", F.datediff(ref, F.col("vencimento")))
 
 
 def late_payments(payments: DataFrame, slips: DataFrame) -> DataFrame:
     """Payments made after the slip's due date, with the delay in days; every occurrence kept."""
-    due = _distinct_slips(slips).select(F.col("NumDas").alias("numero_das"),
+    due = _distinct_slips(slips.select("NumDas", "Dtvenc")).select(F.col("NumDas").alias("numero_das"),
                                         nanos_to_date("Dtvenc").alias("vencimento"))
     pays = payments.select("numero_das", compact_date("data_arrecadacao").alias("data_arrecadacao"),
                            from_cents("valor_total_das").alias("valor"), "codigo_banco", "numero_daf607")
@@ -109,7 +109,7 @@ def slip_balance_check(slips: DataFrame, payments: DataFrame, tolerance: float =
     """Compare each slip's amount with what was paid: UNPAID, UNDERPAID, PAID or OVERPAID."""
     paid = payments.groupBy(F.col("numero_das").alias("NumDas")).agg(
         F.sum(from_cents("valor_total_das")).alias("_pago"), F.count(F.lit(1)).alias("_n"))
-    heads = _distinct_slips(slips).select("NumDas", "Vltotal")
+    heads = _distinct_slips(slips.select("NumDas", "Vltotal"))
     j = heads.join(paid, "NumDas", "left")
     pago = F.coalesce(F.col("_pago"), F.lit(0)).cast("decimal(18,2)")
     value = pago.cast("double")
@@ -128,7 +128,7 @@ def payment_delay_profile(payments: DataFrame, slips: DataFrame) -> DataFrame:
     ``atraso_medio`` (mean days late of the late ones, null when none) and
     ``atraso_max``.  Every payment row counts.
     """
-    due = _distinct_slips(slips).select(F.col("NumDas").alias("numero_das"),
+    due = _distinct_slips(slips.select("NumDas", "Dtvenc")).select(F.col("NumDas").alias("numero_das"),
                                         nanos_to_date("Dtvenc").alias("vencimento"))
     pays = (payments.select("numero_das", compact_date("data_arrecadacao").alias("pago_em"))
             .filter(F.col("pago_em").isNotNull()).join(due, "numero_das"))

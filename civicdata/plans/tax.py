@@ -341,10 +341,10 @@ def iss_due_to_municipality(faixa: DataFrame, decl: DataFrame, town: str = DEFAU
                                   F.sum("Valor").alias("receita"))
 
 
-def approx_distinct_companies_by_period(estab: DataFrame, lg_k: int = 12) -> DataFrame:
+def approx_distinct_companies_by_period(estab: DataFrame, lg_k: int = 15) -> DataFrame:
     """Approximate distinct establishments per town and period.
 
-    Uses mergeable HLL sketches (2^lg_k buckets, about 1.6% relative error
+    Uses mergeable HLL sketches (2^lg_k buckets, about 0.6% relative error
     at the default) that keep exact lists while a group is small, so small
     towns are counted exactly and large ones within the sketch's error.
     """

@@ -15,3 +15,8 @@ def test_runs_a_job_with_keyword_options(spark, small, scratch_dir):
     out = f"{scratch_dir}/iss"
     assert cli.main(["iss_audit", small, "--status", "45", "--town", "6291", "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_options_take_the_type_of_their_default():
+    assert cli.typed(cli.jobs()["film_audience_forecast"], "horizon", "14") == 14
+    assert cli.typed(cli.jobs()["paid_slips"], "town", "0427") == "0427"

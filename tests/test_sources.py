@@ -6,6 +6,8 @@ import io
 import os
 import zipfile
 
+import pytest
+
 
 from civicdata.plans import slips
 from civicdata.sources import archives, delimited, lake, sinks
@@ -153,3 +155,13 @@ def test_table_sinks(spark, scratch_dir):
     assert dict(spark.table("sink_case_typed").dtypes) == {"id": "bigint", "dia": "date"}
     view = sinks.publish_view(spark, "sink_case_view", df.filter("id = '1'"))
     assert view.count() == 1 and spark.table("sink_case_view").count() == 1
+
+
+def test_surplus_values_fail_the_read(spark, scratch_dir):
+    with open(f"{scratch_dir}/a.csv", "w") as f:
+        f.write("A;B\n1;2\n3\n")
+    assert sorted(delimited.read_delimited(spark, scratch_dir).collect(), key=str) == [("1", "2"), ("3", None)]
+    with open(f"{scratch_dir}/b.csv", "w") as f:
+        f.write("A;B\n1;2;3\n")
+    with pytest.raises(Exception, match="more values than the header"):
+        delimited.read_delimited(spark, scratch_dir).collect()
