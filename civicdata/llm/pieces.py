@@ -16,7 +16,6 @@ from __future__ import annotations
 import codecs
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -237,11 +236,6 @@ class PieceModel:
         return text[1:] if len(shown) and self.pieces[shown[0]].startswith(SPACE) else text
 
 
-@lru_cache(maxsize=2)
-def load_model(path: str) -> PieceModel:
-    return PieceModel(path)
-
-
 def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text", ids_col: str = "piece_ids") -> DataFrame:
     """``docs`` with the text's piece ids (``array<int>``) in ``ids_col``, replacing a column of that name.
 
@@ -251,8 +245,9 @@ def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text", ids_
 
     @arrow_udf("array<int>")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model = PieceModel(model_path)
         for texts in batches:
-            found = load_model(model_path).encode([text or "" for text in texts.to_pylist()])
+            found = model.encode([text or "" for text in texts.to_pylist()])
             offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*found, np.empty(0, np.int32)])))
 
@@ -264,8 +259,8 @@ def decode_pieces(docs: DataFrame, model_path: str, ids_col: str = "piece_ids",
 
     @pandas_udf("string")
     def text_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        model = PieceModel(model_path)
         for column in batches:
-            model = load_model(model_path)
             yield pd.Series(["" if ids is None else model.decode(ids) for ids in column], dtype=object)
 
     return in_small_batches(docs).withColumn(text_col, text_of(F.col(ids_col)))

@@ -29,7 +29,6 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -71,11 +70,6 @@ class ChunkTokenizer:
         return [np.frombuffer(b"".join(map(find, chunks)), np.uint32) for chunks in split]
 
 
-@lru_cache(maxsize=2)
-def load_tokenizer(path: str) -> ChunkTokenizer:
-    return ChunkTokenizer(path)
-
-
 def sort_pairs(left: np.ndarray, right: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Order of the pairs and the sorted pairs, each as ``left << 32 | right``."""
     bits, places = size.bit_length(), len(left).bit_length()
@@ -182,7 +176,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, i
         docs = docs.withColumn(id_col, F.col(id_col).cast("long"))
 
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, end = load_tokenizer(tokenizer_path), np.array([end_id], np.uint32)
+        tokenizer, end = ChunkTokenizer(tokenizer_path), np.array([end_id], np.uint32)
         first_rule = max(tokenizer.size, end_id + 1)
         shard, ids, tokens, held = TaskContext.get().partitionId() << 32, [], [], 0
         for frame in frames:
