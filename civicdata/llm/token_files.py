@@ -26,8 +26,8 @@ A store is a Parquet dataset with one row per shard:
 
 from __future__ import annotations
 
+import os
 import re
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,6 +46,7 @@ runtime.ship_by_value(__name__)
 # Pieces of text that a byte-level tokenizer splits apart anyway: cuts lie before spaces that follow no white space.
 CHUNK = re.compile(r" *[^ ]+(?:(?<=\s) +[^ ]*)*| +")
 REMEMBERED_CHUNKS = 1 << 19
+CHUNKS_A_LINE, LINES_AT_ONCE = 64, 1024
 STORE = ("shard long, doc_ids array<long>, doc_symbols binary, doc_tokens binary, rules binary, lengths binary, "
          "symbols binary, first_rule long, tokens long")
 
@@ -54,18 +55,50 @@ class ChunkTokenizer:
     """A byte-level tokenizer that encodes each distinct chunk once; special tokens in a text are ordinary text."""
 
     def __init__(self, path: str):
+        # Spark runs a task on every core, so the library's own threads would only compete for them.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = tokenizers.Tokenizer.from_file(path)
         self.library.encode_special_tokens = True
         self.size = self.library.get_vocab_size(with_added_tokens=True)
+        # A byte-level token is written with one character for each byte it stands for.
+        self.width = np.zeros(self.size, np.int64)
+        for token, number in self.library.get_vocab(with_added_tokens=True).items():
+            self.width[number] = len(token)
         self.known: dict[str, bytes] = {}
 
+    def learn(self, chunks: list[str]) -> None:
+        """Encode chunks by the line: one call for many is much cheaper, and words split at the same places.
+
+        Chunks that start with a space and end in a letter or mark can follow each
+        other as they do in texts; the others are encoded by themselves.
+        """
+        plain = [c for c in chunks if c[0] == " " and not c[-1].isspace()]
+        lines = [plain[i: i + CHUNKS_A_LINE] for i in range(0, len(plain), CHUNKS_A_LINE)]
+        lines += [[c] for c in chunks if c[0] != " " or c[-1].isspace()]
+        for at in range(0, len(lines), LINES_AT_ONCE):
+            some = lines[at: at + LINES_AT_ONCE]
+            for line, found in zip(some, self.library.encode_batch_fast(list(map("".join, some)),
+                                                                        add_special_tokens=False)):
+                ids = np.array(found.ids, np.uint32)
+                raw = ids.tobytes()
+                if len(line) == 1:
+                    self.known[line[0]] = raw
+                    continue
+                reach = np.cumsum(self.width[ids])
+                ends = np.cumsum([len(chunk.encode()) for chunk in line])
+                cuts = np.searchsorted(reach, ends)
+                if not np.array_equal(reach[cuts], ends):
+                    raise ValueError("the tokenizer joins words across spaces")
+                start = 0
+                for chunk, end in zip(line, (4 * (cuts + 1)).tolist()):
+                    self.known[chunk] = raw[start:end]
+                    start = end
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [CHUNK.findall(text) for text in texts]
         if len(self.known) > REMEMBERED_CHUNKS:
             self.known = {}
-        new = [chunk for chunk in set().union(*split) if chunk not in self.known]
-        for chunk, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[chunk] = array("I", found.ids).tobytes()
+        self.learn([chunk for chunk in set().union(*split) if chunk not in self.known])
         find = self.known.__getitem__
         return [np.frombuffer(b"".join(map(find, chunks)), np.uint32) for chunks in split]
 
