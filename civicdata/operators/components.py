@@ -15,9 +15,9 @@ Labels only decrease and are always members of the component, so at the
 fixed point every entity carries the least entity of its component.  Step 3
 halves the distance to the root each round, so large chains converge in
 logarithmically many rounds.  Each round is a few shuffles whose aggregates
-combine map-side; joins on a hot attribute or label rely on adaptive skew
-handling.  Each round's labels are written to the checkpoint folder, which
-cuts the lineage and lets a lost executor recompute one round, not all.
+combine map-side.  What a join takes from an earlier step is written to the
+checkpoint folder first: adaptive execution then splits a hot attribute or
+label, and a lost executor costs one step, not all.
 """
 
 from __future__ import annotations
@@ -39,9 +39,11 @@ def connected_components(spark: SparkSession, memberships: DataFrame, node: str
     edges = runtime.cut_lineage(edges, spark, "components/edges")
     labels = runtime.cut_lineage(edges.select("n").distinct().withColumn("l", F.col("n")), spark, "components/labels")
     for _ in range(max_rounds):
-        key_label = edges.join(labels, "n").groupBy("k").agg(F.min("l").alias("kl"))
+        key_label = runtime.cut_lineage(edges.join(labels, "n").groupBy("k").agg(F.min("l").alias("kl")), spark,
+                                        "components/keys")
         candidate = edges.join(key_label, "k").groupBy("n").agg(F.min("kl").alias("c"))
         stepped = labels.join(candidate, "n", "left").select("n", F.least("l", F.coalesce("c", "l")).alias("l"))
+        stepped = runtime.cut_lineage(stepped, spark, "components/stepped")
         parent = stepped.select(F.col("n").alias("p"), F.col("l").alias("pl"))
         jumped = (stepped.join(parent, stepped["l"] == parent["p"], "left")
                   .select("n", F.least("l", F.coalesce("pl", "l")).alias("l")))

@@ -6,7 +6,8 @@ dates and integer cents as text.  Amounts derived from cents are exact
 
 Scale notes: every report is a semi-, anti- or equi-join on the slip number
 followed by algebraic aggregates, so Spark combines map-side and the shuffle
-carries one partial row per slip and task.  The town filter compares codes as
+carries one partial row per slip and task.  The side that may repeat a slip very
+often is joined to stored or distinct slip numbers, so that it can be split.  The town filter compares codes as
 integers (``'0427'`` matches ``427``); that expression cannot reach the
 Parquet scan, which is why the detail table is filtered once and reused.
 """
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from civicdata import runtime
 from civicdata.functions.columns import compact_date, from_cents, from_nanos, integer_or_null, nanos_to_date
 from civicdata.operators.frames import code_equals, payment_summary
-from civicdata.sources.lake import read_partitioned
+from civicdata.sources.lake import read_parquet_tree, read_partitioned
 from civicdata.sources.sinks import write_periods
 
 DEFAULT_TOWN = "6291"
@@ -42,23 +43,27 @@ def municipal_slip_details(details: DataFrame, town: str = DEFAULT_TOWN) -> Data
 
 def municipal_slips(slips: DataFrame, details: DataFrame, town: str = DEFAULT_TOWN) -> DataFrame:
     """Distinct slip headers with at least one detail row in the town."""
-    scope = municipal_slip_details(details, town).select("NumDas")
+    scope = municipal_slip_details(details, town).select("NumDas").distinct()
     return _distinct_slips(slips.join(scope, "NumDas", "left_semi")).select(*SLIP_COLUMNS)
 
 
 def slip_payment_reconciliation(slips: DataFrame, details: DataFrame, payments: DataFrame,
                                 town: str = DEFAULT_TOWN) -> DataFrame:
-    """Municipal slips with their periods and every payment; unpaid slips keep null payment fields."""
-    local = municipal_slip_details(details, town)
-    heads = _distinct_slips(slips.join(local.select("NumDas"), "NumDas", "left_semi")).select(*SLIP_COLUMNS)
-    periods = local.select("PA", "NumDas").distinct()
+    """Municipal slips with their periods and every payment; unpaid slips keep null payment fields.
+
+    Paid and unpaid slips are found apart: an outer join could not split a
+    slip that holds a large share of the payments.
+    """
+    periods = municipal_slip_details(details, town).select("PA", "NumDas").distinct()
+    heads = runtime.cut_lineage(_distinct_slips(slips).join(periods, "NumDas"), slips.sparkSession, "slips/local")
     pays = payments.select(
         F.col("numero_das").alias("NumDas"),
         compact_date("data_arrecadacao").alias("data_arrecadacao"),
         "codigo_banco",
         from_cents("valor_total_das").alias("Vlpago"),
         "numero_daf607")
-    return (heads.join(periods, "NumDas", "left").join(pays, "NumDas", "left")
+    unpaid = heads.join(pays.select("NumDas").distinct(), "NumDas", "left_anti")
+    return (pays.join(heads, "NumDas").unionByName(unpaid, allowMissingColumns=True)
             .select(*SLIP_COLUMNS, "PA", "data_arrecadacao", "codigo_banco", "Vlpago", "numero_daf607"))
 
 
@@ -81,7 +86,8 @@ def slip_dates_decoded(slips: DataFrame) -> DataFrame:
 def overdue_unpaid_slips(slips: DataFrame, payments: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Slips due before ``as_of`` with no payment row at all, with days overdue at ``as_of``."""
     ref = F.lit(as_of)
-    due = _distinct_slips(slips.select("NumDas", "Cnpj", "Dtvenc", "Vltotal")).select("NumDas", "Cnpj", nanos_to_date("Dtvenc").alias("vencimento"), "Vltotal")
+    due = _distinct_slips(slips.select("NumDas", "Cnpj", "Dtvenc", "Vltotal")).select(
+        "NumDas", "Cnpj", nanos_to_date("Dtvenc").alias("vencimento"), "Vltotal")
     unpaid = due.filter(F.col("vencimento") < ref) \
         .join(payments.select(F.col("numero_das").alias("NumDas")).distinct(), "NumDas", "left_anti")
     return unpaid.withColumn("dias_atraso", F.datediff(ref, F.col("vencimento")))
@@ -102,7 +108,8 @@ def late_payments(payments: DataFrame, slips: DataFrame) -> DataFrame:
 
 def orphan_payments(payments: DataFrame, slips: DataFrame) -> DataFrame:
     """Payment rows naming no known slip; every occurrence kept, columns unchanged."""
-    return payments.join(slips.select(F.col("NumDas").alias("numero_das")), "numero_das", "left_anti")
+    known = slips.select(F.col("NumDas").alias("numero_das"))
+    return payments.join(known, "numero_das", "left_anti")
 
 
 def slip_balance_check(slips: DataFrame, payments: DataFrame, tolerance: float = 0.01) -> DataFrame:
@@ -151,8 +158,7 @@ def promote_periods(spark: SparkSession, source: str, target: str) -> DataFrame:
     this input; other periods already in ``target`` stay.  Rerunning on the
     same input gives the same target.
     """
-    df = (spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true")
-          .option("pathGlobFilter", "*.parquet").parquet(source))
+    df = read_parquet_tree(spark, source)
     write_periods(df.distinct(), target)
     return read_partitioned(spark, target, df.schema)
 

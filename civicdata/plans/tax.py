@@ -22,8 +22,10 @@ map-side, or by ``row_number() == 1``, which Spark turns into a partial
 ``WindowGroupLimit`` before the shuffle; neither sends a hot key's rows to one
 task.  Scope filters on ``Cod_TOM`` are plain string equalities, pushed into
 the Parquet scan.  Joins are left to adaptive execution, which broadcasts a
-side only when its measured size is under the broadcast threshold and splits
-skewed partitions of sort-merge joins.
+side only when its measured size is under the broadcast threshold.  It splits
+a hot key only where both inputs of a join are read from storage, not where one
+is itself a join or an aggregate on the same key; so the ids in scope are
+written first, and the large record tables are joined once, to the written ids.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ from pyspark.sql import functions as F
 from civicdata import runtime
 from civicdata.functions.columns import company_root, compact_date, integer_or_null
 from civicdata.operators.frames import (
-    code_equals, latest_in_scope, latest_per_key, payment_summary, salted_join, where_period,
+    code_equals, latest_in_scope, latest_per_key, payment_summary, where_period,
 )
 from civicdata.sources.sinks import rebalanced
 
@@ -70,6 +72,11 @@ def current_local_ids(decl: DataFrame, estab: DataFrame, town: str) -> DataFrame
     return cur.join(local_ids(estab, town), "id_pgdas", "left_semi")
 
 
+def _stored(ids: DataFrame, name: str) -> DataFrame:
+    """Write a set of ids, so that a hot id is split in the join of a large table with it."""
+    return runtime.cut_lineage(ids, ids.sparkSession, f"tax/{name}")
+
+
 def municipal_scope(estab: DataFrame, town: str, pa_from: str | None = None,
                     pa_to: str | None = None) -> DataFrame:
     """Latest establishment filing per ``(CNPJ, PA)`` over all towns, kept if it lies in ``town``.
@@ -160,8 +167,9 @@ def declared_vs_registered_municipality(estab: DataFrame, registry: DataFrame) -
 
 def municipal_assessments(decl: DataFrame, estab: DataFrame, town: str = DEFAULT_TOWN) -> DataFrame:
     """The eight declaration columns once per scope establishment (fan-out kept on purpose)."""
-    scope = municipal_scope(estab, town).select(F.col("id_pgdas").alias("Pgdasd_ID_Declaracao"))
-    return scope.join(_distinct_declarations(decl), "Pgdasd_ID_Declaracao").select(*DECLARATION_COLUMNS)
+    scope = _stored(municipal_scope(estab, town).select(F.col("id_pgdas").alias("Pgdasd_ID_Declaracao")), "scope")
+    found = _distinct_declarations(decl.join(scope, "Pgdasd_ID_Declaracao", "left_semi"))
+    return scope.join(found, "Pgdasd_ID_Declaracao").select(*DECLARATION_COLUMNS)
 
 
 def activity_revenue(activities: DataFrame, decl: DataFrame, estab: DataFrame,
@@ -171,7 +179,7 @@ def activity_revenue(activities: DataFrame, decl: DataFrame, estab: DataFrame,
     Activities of establishments in other towns are included; nothing is summed.
     """
     ids = municipal_assessments(decl, estab, town).select(F.col("Pgdasd_ID_Declaracao").alias("id_pgdas"))
-    return salted_join(activities, ids, ["id_pgdas"]).select(*activities.columns)
+    return activities.join(_stored(ids, "assessed"), "id_pgdas").select(*activities.columns)
 
 
 def municipal_extract(spark: SparkSession, tables: dict[str, DataFrame], town: str, out: str,
@@ -194,7 +202,7 @@ def municipal_extract(spark: SparkSession, tables: dict[str, DataFrame], town: s
     scope = spark.read.parquet(scope_path)
 
     ids = scope.select(F.col("id_pgdas").alias("Pgdasd_ID_Declaracao"))
-    decl = _distinct_declarations(tables["pgdas_declaracao"])
+    decl = _distinct_declarations(tables["pgdas_declaracao"].join(ids, "Pgdasd_ID_Declaracao", "left_semi"))
     ids.join(decl, "Pgdasd_ID_Declaracao").select(*DECLARATION_COLUMNS) \
         .write.mode("overwrite").parquet(f"{out}/00000")
 
@@ -216,10 +224,11 @@ def municipal_extract(spark: SparkSession, tables: dict[str, DataFrame], town: s
 
 AUDIT_COLUMNS = ["CNPJ", "id_pgdas", "tipo_ativ", "Valor_Atividade", "ISS", "Aliquota_apurada_de_ISS",
                  "Valor_apurado_de_ISS", "PA", "Uf", "Cod_TOM"]
-BENEFIT_COLUMNS = ["Valor_Red", "Perc_Red", "Valor_Ex"]
 
 
-def _audit_candidates(faixa: DataFrame, estab: DataFrame, status: str, town: str) -> DataFrame:
+def iss_audit(faixa: DataFrame, estab: DataFrame, status: str = "11", town: str = DEFAULT_TOWN) -> DataFrame:
+    """Band-A activities with an ISS status and no destination town, in declarations with an
+    establishment in the town; one row per (CNPJ, PA), the greatest id after filtering."""
     band = (faixa.filter((F.col("registro") == "03110") & (F.col("Cod_TOM") == F.lit(""))
                          & code_equals("ISS", status))
             .select("CNPJ", "id_pgdas", "tipo_ativ", F.col("Valor").alias("Valor_Atividade"), "ISS",
@@ -227,30 +236,31 @@ def _audit_candidates(faixa: DataFrame, estab: DataFrame, status: str, town: str
                     "Valor_apurado_de_ISS", "PA"))
     # The establishment is matched on the declaration id alone, not the CNPJ,
     # so a branch may take a sibling's town: that is the audit's definition.
-    places = estab.filter(code_equals("Cod_TOM", town)).select("id_pgdas", "Uf", "Cod_TOM")
-    return salted_join(band, places, ["id_pgdas"])
-
-
-def iss_audit(faixa: DataFrame, estab: DataFrame, status: str = "11", town: str = DEFAULT_TOWN) -> DataFrame:
-    """Band-A activities with an ISS status and no destination town, in declarations with an
-    establishment in the town; one row per (CNPJ, PA), the greatest id after filtering."""
-    cand = _audit_candidates(faixa, estab, status, town)
-    tiebreak = ["tipo_ativ", "Valor_Atividade", "Aliquota_apurada_de_ISS", "Valor_apurado_de_ISS", "Uf", "Cod_TOM"]
-    return latest_per_key(cand, ["CNPJ", "PA"], "id_pgdas", tiebreak).select(*AUDIT_COLUMNS)
+    # Ties end with the smallest state and town, so one place per declaration is enough.
+    place = F.min(F.struct(F.col("Uf").isNull(), "Uf", "Cod_TOM"))
+    places = (estab.filter(code_equals("Cod_TOM", town)).groupBy("id_pgdas").agg(place.alias("place"))
+              .select("id_pgdas", "place.Uf", "place.Cod_TOM"))
+    tiebreak = ["tipo_ativ", "Valor_Atividade", "Aliquota_apurada_de_ISS", "Valor_apurado_de_ISS"]
+    return latest_per_key(band.join(_stored(places, "places"), "id_pgdas"), ["CNPJ", "PA"], "id_pgdas",
+                          tiebreak).select(*AUDIT_COLUMNS)
 
 
 def iss_audit_exempt_reduced(faixa: DataFrame, estab: DataFrame, benefit: DataFrame,
                              town: str = DEFAULT_TOWN) -> DataFrame:
-    """The status-45 audit with reduction (03112) and exemption (03111) amounts per activity."""
-    cand = _audit_candidates(faixa, estab, "45", town)
-    red = benefit.filter(F.col("registro") == "03112").select(
-        "id_pgdas", "tipo_ativ", F.col("Valor").alias("Valor_Red"), F.col("Red").alias("Perc_Red"))
-    ex = benefit.filter(F.col("registro") == "03111").select(
-        "id_pgdas", "tipo_ativ", F.col("Valor").alias("Valor_Ex"))
-    cand = cand.join(red, ["id_pgdas", "tipo_ativ"], "left").join(ex, ["id_pgdas", "tipo_ativ"], "left")
-    tiebreak = ["tipo_ativ", "Valor_Atividade", "Aliquota_apurada_de_ISS", "Valor_apurado_de_ISS", "Uf",
-                "Cod_TOM", *BENEFIT_COLUMNS]
-    return latest_per_key(cand, ["CNPJ", "PA"], "id_pgdas", tiebreak).select(*AUDIT_COLUMNS, *BENEFIT_COLUMNS)
+    """The status-45 audit with reduction (03112) and exemption (03111) amounts per activity.
+
+    An activity with several of them shows the smallest, nulls last; they are
+    looked up for the audited rows only.
+    """
+    key = ["id_pgdas", "tipo_ativ"]
+    found = _stored(iss_audit(faixa, estab, "45", town), "audited")
+    benefit = benefit.filter(F.col("registro").isin("03111", "03112")).join(found, key, "left_semi")
+    reduction = F.struct(F.col("Valor").isNull(), "Valor", F.col("Red").isNull(), "Red")
+    amounts = benefit.groupBy(*key).agg(
+        F.min(F.when(F.col("registro") == "03112", reduction)).alias("reduction"),
+        F.min(F.when(F.col("registro") == "03111", F.col("Valor"))).alias("Valor_Ex"))
+    return found.join(amounts, key, "left").select(
+        *AUDIT_COLUMNS, F.col("reduction.Valor").alias("Valor_Red"), F.col("reduction.Red").alias("Perc_Red"), "Valor_Ex")
 
 
 # --------------------------------------------------------------------------
@@ -265,7 +275,7 @@ def current_declarations(decl: DataFrame, estab: DataFrame, town: str = DEFAULT_
 
 def slip_profiles(profiles: DataFrame, decl: DataFrame, estab: DataFrame, town: str = DEFAULT_TOWN) -> DataFrame:
     """Slip-profile rows (01100) of current, local declarations; input repeats kept, no fan-out."""
-    return profiles.join(current_local_ids(decl, estab, town), "id_pgdas", "left_semi")
+    return profiles.join(_stored(current_local_ids(decl, estab, town), "current"), "id_pgdas", "left_semi")
 
 
 def establishment_revenue(activities: DataFrame, decl: DataFrame, estab: DataFrame,
@@ -277,13 +287,9 @@ def establishment_revenue(activities: DataFrame, decl: DataFrame, estab: DataFra
     ``fan_out=False`` returns each activity row once instead.
     """
     cur = current_ids(decl).select(F.col("Pgdasd_ID_Declaracao").alias("id_pgdas"))
-    acts = activities.join(cur, "id_pgdas", "left_semi")
-    local = estab.filter(F.col("Cod_TOM") == F.lit(town)).select("id_pgdas", F.col("CNPJ").alias("_local"))
-    if fan_out:
-        # One declaration may hold a large share of the activity rows; the
-        # salted join spreads its rows over several tasks.
-        return salted_join(acts, local.distinct(), ["id_pgdas"]).select(*activities.columns)
-    return acts.join(local, "id_pgdas", "left_semi")
+    local = estab.filter(F.col("Cod_TOM") == F.lit(town)).select("id_pgdas", "CNPJ").distinct()
+    ids = _stored(local.join(cur, "id_pgdas", "left_semi").select("id_pgdas"), "current")
+    return activities.join(ids, "id_pgdas", "inner" if fan_out else "left_semi").select(*activities.columns)
 
 
 def taxes_by_band(faixa: DataFrame, decl: DataFrame, estab: DataFrame, town: str = DEFAULT_TOWN) -> DataFrame:
@@ -294,7 +300,7 @@ def taxes_by_band(faixa: DataFrame, decl: DataFrame, estab: DataFrame, town: str
     what a three-branch union would, without reading the table three times.
     """
     rows = faixa.filter(F.col("registro").isin(*BAND_RECORDS)) \
-        .join(current_local_ids(decl, estab, town), "id_pgdas", "left_semi")
+        .join(_stored(current_local_ids(decl, estab, town), "current"), "id_pgdas", "left_semi")
     reg = F.col("registro")
     statuses = [F.when(reg == "03120", F.lit(BAND_B_STATUS)).when(reg == "03130", F.lit(BAND_C_STATUS))
                 .otherwise(F.col(t)).alias(t) for t in TAXES]
@@ -312,10 +318,10 @@ def paid_slips(payments: DataFrame, profiles: DataFrame, decl: DataFrame, estab:
 
     ``valor_total_pago`` sums the amounts as given (integer cents), unscaled.
     """
-    slips = (profiles.join(current_local_ids(decl, estab, town), "id_pgdas", "left_semi")
-             .select(F.col("num_guia").alias("numero_das")).distinct())
-    paid = payments.join(slips, "numero_das", "left_semi")
-    return payment_summary(paid, "numero_das", payment_date(), integer_or_null("valor_total_das"))
+    slips = slip_profiles(profiles, decl, estab, town).select(F.col("num_guia").alias("numero_das")).distinct()
+    # Summed before the join: a slip with very many payments is then a single row.
+    paid = payment_summary(payments, "numero_das", payment_date(), integer_or_null("valor_total_das"))
+    return paid.join(slips, "numero_das", "left_semi")
 
 
 def municipal_iss_by_period(faixa: DataFrame, estab: DataFrame, decl: DataFrame,
@@ -323,9 +329,8 @@ def municipal_iss_by_period(faixa: DataFrame, estab: DataFrame, decl: DataFrame,
     """Service tax assessed per period by establishments located in the town (current declarations)."""
     cur = current_ids(decl).select(F.col("Pgdasd_ID_Declaracao").alias("id_pgdas"))
     local = estab.filter(F.col("Cod_TOM") == F.lit(town)).select("id_pgdas", "CNPJ")
-    rows = (faixa.filter(F.col("registro") == "03110")
-            .join(cur, "id_pgdas", "left_semi")
-            .join(local, ["id_pgdas", "CNPJ"], "left_semi"))
+    keys = _stored(local.join(cur, "id_pgdas", "left_semi"), "current")
+    rows = faixa.filter(F.col("registro") == "03110").join(keys, ["id_pgdas", "CNPJ"], "left_semi")
     return rows.groupBy("PA").agg(F.count_distinct("CNPJ").alias("estabelecimentos"),
                                   F.sum("Valor_apurado_de_ISS").alias("iss_apurado"),
                                   F.sum("Valor").alias("receita"))

@@ -12,8 +12,11 @@ import re
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civicdata.operators.frames import widen_floats
 from civicdata.sources.sinks import write_periods
@@ -31,11 +34,6 @@ def _strip_scheme(c: Column) -> Column:
     return F.regexp_replace(c, _SCHEME, "")
 
 
-def read_parquet(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """Read a Parquet path, glob or list of paths."""
-    return spark.read.parquet(*([path] if isinstance(path, str) else list(path)))
-
-
 def read_parquet_tree(spark: SparkSession, path: str, merge: bool = True) -> DataFrame:
     """Read every Parquet file in a nested folder tree, ignoring other files, schemas merged by name."""
     return (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
@@ -101,6 +99,26 @@ def route_files(manifest: DataFrame, patterns: Sequence[str], prefix: str = "df_
     return manifest.withColumn("record_type", tag)
 
 
+def widened_schema(spark: SparkSession, paths: Sequence[str]) -> T.StructType:
+    """Columns of all Parquet files in ``paths``, single-precision floats as doubles.
+
+    Spark does not merge a float column with a double one, so files that do not
+    agree are halved until they do.
+    """
+    try:
+        return widen_floats(spark.read.option("mergeSchema", "true").parquet(*paths)).schema
+    except (PySparkException, Py4JJavaError) as problem:
+        if len(paths) == 1 or "CANNOT_MERGE" not in str(problem):
+            raise
+    fields = {}
+    for part in (paths[: len(paths) // 2], paths[len(paths) // 2:]):
+        for field in widened_schema(spark, part):
+            known = fields.setdefault(field.name, field)
+            if known.dataType != field.dataType:
+                raise ValueError(f"column {field.name} is {known.dataType} in some files and {field.dataType} in others")
+    return T.StructType(list(fields.values()))
+
+
 def consolidate(spark: SparkSession, root: str, out: str, period: str | None = None,
                 types: Sequence[str] = RECORD_TYPES, prefix: str = "df_",
                 parallel_types: int = 4) -> tuple[DataFrame, list[str]]:
@@ -108,13 +126,13 @@ def consolidate(spark: SparkSession, root: str, out: str, period: str | None = N
 
     Files under ``root`` are routed to record types by path; each type is read
     in one multi-path scan (schemas merged by name), single-precision float
-    columns are widened to double, and the dataset ``<out>/<type>`` is written
+    columns are read as double, and the dataset ``<out>/<type>`` is written
     partitioned by ``PA``, replacing only the periods written.  Types without
     files are skipped and returned in the second element; files matching no
     type are logged.
 
     Returns ``(counts, skipped)``; ``counts`` has one row per ``(registro, PA)``
-    written, with ``n_rows``.
+    of this input, with ``n_rows``.
     """
     manifest = route_files(file_manifest(spark, root, glob="*.parquet"), types, prefix)
     routed = manifest.groupBy("record_type").agg(F.sort_array(F.collect_list("path")).alias("paths")).collect()
@@ -125,16 +143,14 @@ def consolidate(spark: SparkSession, root: str, out: str, period: str | None = N
     skipped = [t for t in types if t not in by_type]
     if skipped:
         log.warning("record types without files: %s", ", ".join(skipped))
+
     def one(t: str) -> DataFrame:
-        df = widen_floats(spark.read.option("mergeSchema", "true").parquet(*by_type[t]))
+        df = spark.read.schema(widened_schema(spark, by_type[t])).parquet(*by_type[t])
         if period is not None:
             df = df.filter(F.col("PA") == F.lit(period))
-        target = f"{out.rstrip('/')}/{t}"
-        write_periods(df, target)
-        written = read_partitioned(spark, target, df.schema)
-        if period is not None:
-            written = written.filter(F.col("PA") == F.lit(period))
-        return (written.groupBy("PA").agg(F.count(F.lit(1)).alias("n_rows"))
+        write_periods(df, f"{out.rstrip('/')}/{t}")
+        # Counting reads the period column only; the target may hold periods of earlier runs.
+        return (df.groupBy("PA").agg(F.count(F.lit(1)).alias("n_rows"))
                 .select(F.lit(t).alias("registro"), F.col("PA").cast("string").alias("PA"), "n_rows"))
 
     # Record types are independent jobs; running them side by side keeps the

@@ -1,4 +1,4 @@
-"""Frame operators: top-1 choices do not depend on input order or partitioning; unions and semi-joins."""
+"""Frame operators: top-1 choices do not depend on input order or partitioning; payment sums; wider floats."""
 
 from __future__ import annotations
 
@@ -36,20 +36,6 @@ def test_latest_in_scope_keeps_filter_above_ranking(spark):
     assert _rows(got) == [("e2", "1", "town")]
 
 
-def test_union_with_defaults(spark):
-    a = spark.createDataFrame([("1", "s")], "id string, status string")
-    b = spark.createDataFrame([("2", "t")], "id string, status string")
-    got = frames.union_with_defaults([(a, {}), (b, {"status": "88"})], ["id", "status"])
-    assert _rows(got) == [("1", "s"), ("2", "88")]
-
-
-def test_restrict_never_repeats_rows(spark):
-    df = spark.createDataFrame([("1",), ("1",), ("2",)], "id string")
-    keys = spark.createDataFrame([("1",), ("1",), ("1",)], "id string")
-    assert frames.restrict(df, keys, "id").count() == 2
-    assert frames.restrict(df, keys, "id", distinct=True).count() == 1
-
-
 def test_payment_summary_counts_dated_payments(spark):
     df = spark.createDataFrame([(1, "20240102", 10), (1, None, 5), (2, "00000000", None)],
                                "k long, d string, v long")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from civicdata import runtime
 from civicdata.plans import cinema, elections, registry, slips, tax
 
 PLANS = [
@@ -91,8 +92,10 @@ def test_hot_declaration_is_spread_and_still_exact(spark):
         out = tax.establishment_revenue(acts, decl, estab, "6291")
         assert out.count() == n + n // 3   # every row once, the hot declaration's rows twice
         # The hot declaration's rows are joined by several tasks, not one.
-        tasks = out.filter(F.col("id_pgdas") == "HOT").select(F.spark_partition_id()).distinct().count()
-        assert tasks > 1
+        for joined in (out, tax.slip_profiles(acts, decl, estab, "6291")):
+            # Written as it is: an aggregate on the same key right behind the join would keep it from being split.
+            stored = runtime.cut_lineage(joined.withColumn("task", F.spark_partition_id()), spark, "tests/hot")
+            assert stored.filter(F.col("id_pgdas") == "HOT").select("task").distinct().count() > 1
     finally:
         for k, v in before.items():
             if v is None:

@@ -117,6 +117,19 @@ def test_consolidation_widens_floats_and_skips_absent_types(spark, scratch_dir):
     assert dict(out.dtypes)["a"] == "double"
 
 
+def test_consolidation_takes_floats_and_doubles_and_counts_its_own_periods(spark, scratch_dir):
+    for period, kind in (("202201", "float"), ("202202", "double"), ("202203", "float")):
+        spark.createDataFrame([(period, 0.5)], f"PA string, a {kind}").write.parquet(
+            f"{scratch_dir}/raw/{period}/df_03110")
+    counts, _ = lake.consolidate(spark, f"{scratch_dir}/raw", f"{scratch_dir}/out")
+    assert sorted(r["PA"] for r in counts.collect()) == ["202201", "202202", "202203"]
+    spark.createDataFrame([("202204", 2.5)], "PA string, a float").write.parquet(f"{scratch_dir}/later/df_03110")
+    counts, _ = lake.consolidate(spark, f"{scratch_dir}/later", f"{scratch_dir}/out")
+    assert [tuple(r) for r in counts.collect()] == [("03110", "202204", 1)]
+    stored = spark.read.parquet(f"{scratch_dir}/out/03110")
+    assert sorted(r["a"] for r in stored.collect()) == [0.5, 0.5, 0.5, 2.5]
+
+
 def test_period_promotion_replaces_only_present_periods(spark, scratch_dir):
     target = f"{scratch_dir}/ready"
     old = spark.createDataFrame([(1, "202201", "x", "t", 1.0)], "NumDas long, PA string, cod_munic string, "
