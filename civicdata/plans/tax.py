@@ -263,6 +263,24 @@ def iss_audit_exempt_reduced(faixa: DataFrame, estab: DataFrame, benefit: DataFr
         *AUDIT_COLUMNS, F.col("reduction.Valor").alias("Valor_Red"), F.col("reduction.Red").alias("Perc_Red"), "Valor_Ex")
 
 
+def iss_rate_outliers(faixa: DataFrame, estab: DataFrame, limit: float = 1.0) -> DataFrame:
+    """Band-A activities taxed more than ``limit`` percentage points off the usual service-tax rate.
+
+    The usual rate is the median among the same activity in the same town and
+    period, over the latest filing of every establishment.  The exact median
+    holds one count per distinct rate, and rates are few.
+    """
+    places = _stored(latest_establishment_filing(estab).select("id_pgdas", "CNPJ", "PA", "Cod_TOM"), "filings")
+    rate, group = F.col("Aliquota_apurada_de_ISS"), ["Cod_TOM", "PA", "tipo_ativ"]
+    band = faixa.filter((F.col("registro") == "03110") & rate.isNotNull()).select(
+        "id_pgdas", "CNPJ", "tipo_ativ", "Valor", "ISS", rate.cast("double").alias("Aliquota_apurada_de_ISS"))
+    rates = _stored(band.join(places, ["id_pgdas", "CNPJ"]), "rates")
+    usual = _stored(rates.groupBy(*group).agg(F.median(rate).alias("aliquota_usual")), "usual_rates")
+    return (rates.join(usual, group).withColumn("diferenca", rate - F.col("aliquota_usual"))
+            .filter(F.abs("diferenca") > limit)
+            .select(*group, "CNPJ", "id_pgdas", "Valor", "ISS", rate, "aliquota_usual", "diferenca"))
+
+
 # --------------------------------------------------------------------------
 # Reports on current, local declarations
 # --------------------------------------------------------------------------
@@ -446,6 +464,10 @@ def iss_audit_exempt_reduced_job(spark: SparkSession, root: str, town: str = DEF
                                     town)
 
 
+def iss_rate_outliers_job(spark: SparkSession, root: str, limit: float = 1.0) -> DataFrame:
+    return iss_rate_outliers(*_t(spark, root, "pgdas_faixa", "pgdas_estabelecimento"), limit)
+
+
 def current_declarations_job(spark: SparkSession, root: str, town: str = DEFAULT_TOWN) -> DataFrame:
     return current_declarations(*_t(spark, root, "pgdas_declaracao", "pgdas_estabelecimento"), town)
 

@@ -20,6 +20,7 @@ JOBS = {
     "municipal_extract": tax.municipal_extract_job,
     "iss_audit": tax.iss_audit_job,
     "iss_audit_exempt_reduced": tax.iss_audit_exempt_reduced_job,
+    "iss_rate_outliers": tax.iss_rate_outliers_job,
     "iss_due_to_municipality": tax.iss_due_to_municipality_job,
     "municipal_iss_by_period": tax.municipal_iss_by_period_job,
     "declaration_refiling_history": tax.declaration_refiling_history_job,
