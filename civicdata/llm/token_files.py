@@ -52,13 +52,18 @@ STORE = ("shard long, doc_ids array<long>, doc_symbols binary, doc_tokens binary
 
 
 class ChunkTokenizer:
-    """A byte-level tokenizer that encodes each distinct chunk once; special tokens in a text are ordinary text."""
+    """A byte-level tokenizer that encodes each distinct chunk once.
+
+    Texts that hold an added token (such as an end mark) are encoded whole, as the
+    token also decides how the text around it is split.
+    """
 
     def __init__(self, path: str):
         # Spark runs a task on every core, so the library's own threads would only compete for them.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = tokenizers.Tokenizer.from_file(path)
-        self.library.encode_special_tokens = True
+        added = [re.escape(token.content) for token in self.library.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or r"(?!)")
         self.size = self.library.get_vocab_size(with_added_tokens=True)
         # A byte-level token is written with one character for each byte it stands for.
         self.width = np.zeros(self.size, np.int64)
@@ -95,12 +100,15 @@ class ChunkTokenizer:
                     start = end
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [CHUNK.findall(text) for text in texts]
+        whole = {i: np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
+                 for i, text in enumerate(texts) if self.added.search(text)}
+        split = [[] if i in whole else CHUNK.findall(text) for i, text in enumerate(texts)]
         if len(self.known) > REMEMBERED_CHUNKS:
             self.known = {}
         self.learn([chunk for chunk in set().union(*split) if chunk not in self.known])
         find = self.known.__getitem__
-        return [np.frombuffer(b"".join(map(find, chunks)), np.uint32) for chunks in split]
+        return [whole[i] if i in whole else np.frombuffer(b"".join(map(find, chunks)), np.uint32)
+                for i, chunks in enumerate(split)]
 
 
 def sort_pairs(left: np.ndarray, right: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

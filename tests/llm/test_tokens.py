@@ -19,7 +19,7 @@ from civicdata.llm.token_files import ChunkTokenizer, compress, expand, read_tok
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 ODD = ["", " ", "   a   b ", "a\n\n\tb  \n  c", "▁▁a▁", "aaaaaaaaaaaaa", " " * 1000 + "x" + " " * 37, "<s>hi</s> <unk>",
-       "\x00\x01", "😀🇧🇷", "数据处理 引擎 ཀ", "ab" * 500, "don't  stop!!  it's", "\r\n x", "<|endoftext|> a", "x   y  z"]
+       "\x00\x01", "😀🇧🇷", "数据处理 引擎 ཀ", "ab" * 500, "don't  stop!!  it's", "\r\n x", "<|endoftext|> a", "b  <|endoftext|>\n c<|endoftext|>", "x   y  z"]
 
 
 @pytest.fixture(scope="module")
@@ -29,9 +29,7 @@ def pieces():
 
 @pytest.fixture(scope="module")
 def chunks():
-    library = tokenizers.Tokenizer.from_file(BYTES)
-    library.encode_special_tokens = True
-    return ChunkTokenizer(BYTES), library
+    return ChunkTokenizer(BYTES), tokenizers.Tokenizer.from_file(BYTES)
 
 
 def scramble(seed):
