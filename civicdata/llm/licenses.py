@@ -2,9 +2,9 @@
 
 Known licence notices are templates.  The corpus tells how rare each of their
 words is, and every template is indexed by its rarest ones.  A text is looked
-up by the rarest licence words it holds: each occurrence proposes where a
-template would begin, and places proposed by several words at their right
-distances are compared with the template.  A notice is reported if enough of
+up by every indexed word it holds: each occurrence proposes where a template
+would begin, and places proposed by several words at their right distances are
+compared with the template.  A notice is reported if enough of
 its words stand in place and its mandatory key phrase is there in full.
 
 Plain phrases are also looked for; every place where one stands counts.
@@ -81,7 +81,7 @@ def index_templates(idf: dict[str, float], words_each: int) -> list[tuple[str, i
 
 
 def scan_licenses(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  words_each: int = 4, looked_up: int = 12, min_votes: int = 2, min_share: float = 0.8) -> DataFrame:
+                  words_each: int = 4, min_votes: int = 2, min_share: float = 0.8) -> DataFrame:
     """Licences named in every text.
 
     ``n_words``; ``n_base``, ``first_word`` and ``last_word``: number of places
@@ -97,9 +97,8 @@ def scan_licenses(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     words = docs.select(F.col(id_col).alias("id"), words_of(lower_ascii(F.col(text_col)), WORD).alias("words"))
     idf = rarity(spark, words)
     postings = index_templates(idf, words_each)
-    indexed = sorted({w for w, _, _ in postings}, key=lambda w: (-idf[w], w))
     phrases = [(p.split(), label) for p, label in PHRASES.items()]
-    noted = sorted({*indexed, *(max(p, key=lambda w: idf.get(w, 0)) for p, _ in phrases)})
+    noted = sorted({*(w for w, _, _ in postings), *(max(p, key=lambda w: idf.get(w, 0)) for p, _ in phrases)})
 
     # Most texts hold no such word and are done here.
     places = F.filter(F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("at"))),
@@ -112,14 +111,11 @@ def scan_licenses(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
         starts = F.filter("places", lambda x: (x["word"] == rarest) & stands_at(x["at"] - before, phrase))
         return F.transform(starts, lambda x: F.struct((x["at"] - before).alias("at"), F.lit(label).alias("label")))
 
-    found = found.withColumns({
-        "rarest": F.slice(F.array_intersect(strings(indexed), "places.word"), 1, looked_up),
-        "base": F.array_sort(F.flatten(F.array(*[phrase_places(*p) for p in phrases])))})
+    found = found.withColumn("base", F.array_sort(F.flatten(F.array(*[phrase_places(*p) for p in phrases]))))
     index = F.array(*[F.struct(F.lit(w).alias("word"), F.lit(t).alias("template"), F.lit(at).alias("at"))
                       for w, t, at in postings])
     proposed = F.flatten(F.transform(
-        F.filter("places", lambda x: F.array_contains("rarest", x["word"])),
-        lambda x: F.transform(F.filter(index, lambda e: e["word"] == x["word"]), lambda e: F.struct(
+        "places", lambda x: F.transform(F.filter(index, lambda e: e["word"] == x["word"]), lambda e: F.struct(
             e["template"].alias("template"), (x["at"] - e["at"]).alias("start")))))
     found = found.withColumn("proposed", F.array_distinct(proposed))
 
