@@ -29,6 +29,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import count as count_up
 
 import numpy as np
 import pandas as pd
@@ -125,20 +126,24 @@ def sort_pairs(left: np.ndarray, right: np.ndarray, size: int) -> tuple[np.ndarr
 
 
 def compress(symbols: np.ndarray, ends: np.ndarray, first_rule: int, min_count: int,
-             max_rounds: int, min_gain: float = 0.005) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+             max_rounds: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Re-Pair ``symbols``: the shorter sequence, its place in the old one, and the rules.
 
     ``ends`` marks symbols that end a document; no pair begins there.  Each
     round replaces all pairs that occur ``min_count`` times or more; where two
-    such pairs overlap the more frequent one wins, then the left one.  The last
-    round is the one that shortens the sequence by less than ``min_gain``.
+    such pairs overlap the more frequent one wins, then the left one.  Rounds go
+    on until no pair is frequent, or up to ``max_rounds``.
+
+    A pair that is rare stays rare, so later rounds count only pairs that were
+    frequent and pairs with a new symbol.
     """
     place, rules, size = np.arange(len(symbols)), [np.empty((0, 2), np.int64)], first_rule
     symbols = symbols.astype(np.int64)
-    for _ in range(max_rounds):
-        if len(symbols) < 2:
+    counted = ~ends
+    for _ in count_up() if max_rounds is None else range(max_rounds):
+        begin = np.flatnonzero(counted[:-1])
+        if not len(begin):
             break
-        begin = np.flatnonzero(~ends[:-1])
         order, ranked = sort_pairs(symbols[begin], symbols[begin + 1], size)
         order = begin[order]
         starts = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1])[:len(ranked)])
@@ -164,9 +169,13 @@ def compress(symbols: np.ndarray, ends: np.ndarray, first_rule: int, min_count:
         kept[chosen + 1] = False
         ends = ends.copy()
         ends[chosen] = ends[chosen + 1]
-        symbols, place, ends = symbols[kept], place[kept], ends[kept]
-        if len(chosen) < min_gain * len(kept):
-            break
+        counted = np.append(count > 0, False)
+        counted[chosen] = True
+        # The symbol before a new one may itself be the head of a replaced pair.
+        before = chosen[chosen > 0] - 1
+        counted[np.where(kept[before], before, before - 1)] = True
+        counted &= ~ends
+        symbols, place, ends, counted = symbols[kept], place[kept], ends[kept], counted[kept]
     return symbols, place, np.concatenate(rules)
 
 
@@ -192,7 +201,7 @@ def expand(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarra
 
 
 def pack_shard(shard: int, doc_ids: list, tokens: list[np.ndarray], first_rule: int, min_count: int,
-               max_rounds: int) -> dict:
+               max_rounds: int | None) -> dict:
     lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
     stream, borders = np.concatenate(tokens), np.cumsum(lengths)
     ends = np.zeros(len(stream), bool)
@@ -207,7 +216,7 @@ def pack_shard(shard: int, doc_ids: list, tokens: list[np.ndarray], first_rule:
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, id_col: str = "doc_id",
                  text_col: str = "text", shard_tokens: int = 1 << 20, min_count: int = 16,
-                 max_rounds: int = 8) -> None:
+                 max_rounds: int | None = None) -> None:
     """Tokenise the whole texts of ``docs`` and write them to a token store at ``path`` in ascending id order.
 
     Null texts hold the end id only.  Null ids come first; rows that repeat an

@@ -77,6 +77,17 @@ def test_grammar_round_trip(values, min_count):
         assert border == len(values) or border in place
 
 
+def test_grammar_leaves_no_frequent_pair():
+    rng = np.random.default_rng(1)
+    stream = np.concatenate([np.append(part, 0) for part in [rng.integers(1, 5000, 4000)] * 20
+                             + [rng.integers(1, 40, 900) for _ in range(30)]])
+    symbols, place, rules = compress(stream, stream == 0, 5000, 16)
+    assert np.array_equal(expand(symbols, rules, 5000), stream)
+    last = np.append(place[1:], len(stream)) - 1
+    pairs = np.stack([symbols[:-1], symbols[1:]])[:, stream[last[:-1]] != 0]
+    assert np.unique(pairs, axis=1, return_counts=True)[1].max() < 16
+
+
 def test_token_store_round_trip(spark, scratch_dir, chunks):
     texts = {i: t for i, t in enumerate(ODD * 3 + ["the same words again " * 400] * 5)} | {999: None}
     docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, tokens string")
