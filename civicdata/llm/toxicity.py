@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -74,7 +74,7 @@ def telling_features(found_in: Iterable[Iterable[str]], grades: np.ndarray, min_
     """Features found in significantly more of the texts with a grade above 0 than of the others."""
     bad, good = Counter(), Counter()
     for found, grade in zip(found_in, grades):
-        (bad if grade > 0 else good).update(found)
+        (bad if grade > 0 else good).update(set(found))  # a text counts once, however often it holds the feature
     n_bad, n_good = max(int((grades > 0).sum()), 1), max(int((grades == 0).sum()), 1)
     told = []
     for feature in bad:  # a feature found in good texts only is no sign of severity
@@ -142,15 +142,20 @@ def grade_by_density(texts: list[str | None], toxic: np.ndarray, grades: int = 3
     return np.where(toxic > 0, 1 + np.searchsorted(cuts, density, side="left"), 0)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str,
-                    per_label: int) -> pd.DataFrame:
-    """At most ``per_label`` texts of each label, those with the smallest id hashes."""
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    chosen = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
-              .filter("label IN (0, 1) AND id IS NOT NULL").distinct()
-              .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_label).drop("place"))
+def labelled_sample(spark: SparkSession, docs: DataFrame, labels: DataFrame, id_col: str, text_col: str,
+                    label_col: str, per_label: int) -> pd.DataFrame:
+    """At most ``per_label`` texts of each label, those with the smallest id hashes; a repeated id gives one text.
+
+    The chosen ids are stored, so Spark knows how few they are and sends them to
+    the documents instead of shuffling these.
+    """
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")) \
+        .filter("id IS NOT NULL").distinct()
+    first = [known.filter(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(per_label) for label in (0, 1)]
+    chosen = runtime.cut_lineage(first[0].unionAll(first[1]), spark, "toxicity/sample")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return texts.join(chosen, "id").orderBy("id", "label").toPandas()
+    found = texts.join(chosen, "id").groupBy("id", "label").agg(F.min("text").alias("text"))
+    return found.toPandas().sort_values(["id", "label"], ignore_index=True)
 
 
 def score_severity(docs: DataFrame, model: SeverityModel, text_col: str = "text", into: str = "severity") -> DataFrame:
@@ -169,7 +174,10 @@ def score_severity(docs: DataFrame, model: SeverityModel, text_col: str = "text"
 
 def train(spark: SparkSession, docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           label_col: str = "toxic", per_label: int = 3000) -> SeverityModel:
-    """Fit a model on at most ``per_label`` toxic and as many other texts of ``labels``."""
-    sample = labelled_sample(docs, labels, id_col, text_col, label_col, per_label)
+    """Fit a model on at most ``per_label`` toxic and as many other texts of ``labels``.
+
+    Of documents that repeat an id the smallest text is taken; an id with both labels counts for each.
+    """
+    sample = labelled_sample(spark, docs, labels, id_col, text_col, label_col, per_label)
     texts, toxic = sample["text"].tolist(), sample["label"].to_numpy(int)
     return fit_severity(texts, grade_by_density(texts, toxic))
