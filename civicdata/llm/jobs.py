@@ -5,14 +5,16 @@ Each takes the session and the folder that holds ``<table>.parquet``.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicdata import runtime
-from civicdata.llm import embeddings, licenses, line_frequency, mixing, pieces, quality, simhash, token_files, toxicity
-from civicdata.llm import warc
+from civicdata.llm import centroids, embeddings, licenses, line_frequency, manifest, mixing, packing, pieces, quality
+from civicdata.llm import simhash, token_files, toxicity, warc
+from civicdata.llm.words import LOWER, UPPER
 
 # Texts of this expected severity and above are toxic.
 MIN_SEVERITY = 0.8
@@ -90,3 +92,40 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Licences named in every document."""
     return licenses.scan_licenses(spark, runtime.load(spark, root, "documents"))
+
+
+def training_sequences(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Place of every document in training sequences of 4,096 tokens, with a checksum of its ids."""
+    packed = packing.pack_documents(spark, runtime.load(spark, root, "documents"),
+                                    tokenizer_file("word_bpe_49k.json", tokenizers), end_id=1, capacity=4096)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id",
+                         "offset")
+
+
+def proven_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Place of every document in a Merkle tree, and whether a copy with a third of its texts altered still fits.
+
+    The altered copy has lower-case texts wherever 3 divides the id's checksum.
+    """
+    docs = runtime.load(spark, root, "documents")
+    altered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    digest = lambda text: manifest.row_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+    leaves = docs.select("doc_id", "lang", digest(F.col("text")).alias("leaf"),
+                         F.when(altered, digest(F.translate("text", UPPER, LOWER))).alias("altered"))
+    proven = manifest.merkle_manifest(spark, leaves, "doc_id", "lang")
+    folded = manifest.fold(F.coalesce("altered", "leaf"), F.col("proof"))
+    return proven.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def clustered_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every embedding among 40, with its squared distance, the inertia and a digest of the centroid."""
+    rows, found = centroids.cluster_vectors(spark, runtime.load(spark, root, "embeddings"))
+    digests = [(c, hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest())
+               for c, centroid in enumerate(found.tolist())]
+    spread = rows.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)")).alias("sum"))
+    spread = spread.select("cluster", F.col("sum").try_cast("long").alias("cluster_inertia"),
+                           F.sum("sum").over(Window.partitionBy()).try_cast("long").alias("inertia"))
+    return rows.join(spread, "cluster").join(
+        spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
