@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from civicdata import runtime
 from civicdata.llm import jobs, line_frequency, mixing, pieces, simhash, toxicity
+from civicdata.llm.words import unused_name
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents whose expected severity marks them as toxic."""
     model = toxicity.train(spark, docs, runtime.load(spark, root, "labels"))
-    return toxicity.score_severity(docs, model).filter(F.col("severity") < jobs.MIN_SEVERITY).select(*docs.columns)
+    severity = unused_name(docs, "severity")
+    return toxicity.score_severity(docs, model, into=severity).filter(
+        F.col(severity) < jobs.MIN_SEVERITY).select(*docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
