@@ -28,6 +28,24 @@ def test_files_are_read_each_by_its_own_header(spark, scratch_dir):
     assert got == [("1", "2", None, "a.csv"), ("4", "3", "5", "b.csv")]
 
 
+def test_quoted_headers_line_breaks_and_unusual_file_names(spark, scratch_dir):
+    """Made-up files: separators and line breaks inside quotes, and names that Spark would encode or take for patterns."""
+    _write(f"{scratch_dir}/q/a b%20ç+[1].csv", '"a;x";"b\n""c"""\n007;"1\n2"\n"3;4";\n')
+    row = lambda r: (r["a;x"], r['b\n"c"'], r["arquivo"])
+    df = delimited.read_delimited(spark, f"{scratch_dir}/q", source_column="arquivo")
+    assert sorted(map(row, df.collect())) == [("007", "1\n2", "a b%20ç+[1].csv"), ("3;4", None, "a b%20ç+[1].csv")]
+    _write(f"{scratch_dir}/q/ação {{x}}.csv", '"b\n""c""";"a;x"\nz;1\n')
+    _write(f"{scratch_dir}/q/empty.csv", "")
+    df = delimited.read_delimited(spark, f"{scratch_dir}/q", source_column="arquivo")
+    assert sorted(map(row, df.collect()))[:2] == [("007", "1\n2", "a b%20ç+[1].csv"), ("1", "z", "ação {x}.csv")]
+    _write(f"{scratch_dir}/r/windows.csv", 'a;b\r\n1;"2\n3"\r\n4;5\r\n')
+    assert sorted(map(tuple, delimited.read_delimited(spark, f"{scratch_dir}/r").collect())) == [("1", "2\n3"), ("4", "5")]
+    wide = [f"column_{i}" for i in range(9000)]
+    _write(f"{scratch_dir}/wide/w.csv", ";".join(wide) + "\n" + ";" * 8999 + "end\n")
+    df = delimited.read_delimited(spark, f"{scratch_dir}/wide", columns=["column_8999"])
+    assert [tuple(r) for r in df.collect()] == [("end",)]
+
+
 def test_allow_list_trims_and_lower_cases_headers_latin1(spark, scratch_dir):
     # Made-up Latin-1 file with blanks around a header and an accented value.
     _write(f"{scratch_dir}/e.csv", " NM_Votavel ;QT_VOTOS;extra\nJosé;10;x\n;\"\";y\n", encoding="latin-1")
@@ -176,5 +194,6 @@ def test_surplus_values_fail_the_read(spark, scratch_dir):
     assert sorted(delimited.read_delimited(spark, scratch_dir).collect(), key=str) == [("1", "2"), ("3", None)]
     with open(f"{scratch_dir}/b.csv", "w") as f:
         f.write("A;B\n1;2;3\n")
-    with pytest.raises(Exception, match="more values than the header"):
-        delimited.read_delimited(spark, scratch_dir).collect()
+    for infer in (False, True):
+        with pytest.raises(Exception, match="more values than the header"):
+            delimited.read_delimited(spark, scratch_dir, infer=infer).collect()
