@@ -2,6 +2,7 @@
 
     python -m civicdata paid_slips /data/lake --town 6291 --out /data/out/paid_slips
     spark-submit --py-files civicdata.zip civicdata/__main__.py paid_slips /data/lake --town 6291
+    python -m civicdata cinema_refresh /landing/zip --rooms /landing/salas --releases /landing/lancamentos --exports /data/csv
     python -m civicdata --list
 
 Jobs are the ``*_job(spark, root, ...)`` functions of the plan modules; extra
@@ -15,9 +16,9 @@ import datetime as dt
 import inspect
 import sys
 
-from civicdata.plans import cinema, elections, registry, slips, tax
+from civicdata.plans import cinema, elections, integrity, refresh, registry, slips, tax
 
-MODULES = (tax, slips, cinema, elections, registry)
+MODULES = (tax, slips, integrity, cinema, elections, registry, refresh)
 
 
 def jobs() -> dict:
@@ -46,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="civicdata", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", nargs="?", help="job name (see --list)")
-    parser.add_argument("root", nargs="?", help="folder holding <table>.parquet")
+    parser.add_argument("root", nargs="?", help="folder holding <table>.parquet, or the landed archives of a refresh")
     parser.add_argument("--out", help="write the result here (Parquet, or CSV with --csv); default: show it")
     parser.add_argument("--csv", action="store_true", help="write ';' CSV with a header instead of Parquet")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")

@@ -91,6 +91,8 @@ PHOTO_EXTENSIONS = ("png", "jpg", "jpeg")
 
 VOTE_RECORD = ["cd_eleicao", "cd_municipio", "nr_zona", "nr_secao", "cd_cargo_pergunta", "nr_votavel"]
 NOMINAL = "1"
+# Ballot numbers of blank and null votes.
+BLANK_AND_NULL = ("95", "96")
 
 
 def read_election_files(spark: SparkSession, path: str, columns: Sequence[str], glob: str = "*.csv") -> DataFrame:
@@ -176,14 +178,15 @@ def photo_index(manifest: DataFrame, base_url: str,
 
 
 def candidates(raw: DataFrame, photos: DataFrame | None = None,
-               unit_overrides: Mapping[str, str] = UNIT_OVERRIDES) -> DataFrame:
+               unit_overrides: Mapping[str, str] = UNIT_OVERRIDES, within: Sequence[str] = ()) -> DataFrame:
     """One state's candidates, strings throughout, one row per candidate id.
 
     ``sg_ue`` is zero-stripped and overridden by unit name; ``nm_candidato``
     becomes the ASCII key of the ballot name; ``id_candidato`` = year + round +
     office + unit + ballot number + that key.  Photos are left-joined on the
     sequence number and the first row per id is kept (by photo name, then the
-    other columns); rows with a null id are all kept.
+    other columns); rows with a null id are all kept.  With ``within`` the first
+    row is kept for each id and value of these columns, such as the file's name.
     """
     unit = strip_zeros(F.col("sg_ue"))
     for name, code in unit_overrides.items():
@@ -195,8 +198,8 @@ def candidates(raw: DataFrame, photos: DataFrame | None = None,
         df = df.join(photos.withColumnRenamed("idCandidatos", "sq_candidato"), "sq_candidato", "left")
     keyed = df.filter(F.col("id_candidato").isNotNull())
     order = (["Nome_Foto", "URL_Foto"] if photos is not None else []) + \
-        [c for c in df.columns if c not in ("id_candidato", "Nome_Foto", "URL_Foto")]
-    first = first_per_key(keyed, ["id_candidato"], order)
+        [c for c in df.columns if c not in ("id_candidato", "Nome_Foto", "URL_Foto", *within)]
+    first = first_per_key(keyed, [*within, "id_candidato"], order)
     return first.unionByName(df.filter(F.col("id_candidato").isNull()))
 
 
@@ -288,6 +291,42 @@ def section_vote_consistency(res: DataFrame) -> DataFrame:
     return agg.withColumn("diferenca", F.col("votos") - F.col("comparecimento"))
 
 
+def candidate_section_share(res: DataFrame) -> DataFrame:
+    """Each candidate's share of the valid votes per polling section, ranked by its distance from the town's share.
+
+    Every candidate of a town and office meets every section that voted there,
+    also where it got no vote.  The grid is a join on town and office; votes are
+    counted on both sides first, so repeated reports add nothing to it.
+    """
+    race, section = ["cd_eleicao", "cd_cargo_pergunta", "cd_municipio"], ["nr_zona", "nr_secao"]
+    votes = runtime.cut_lineage(
+        vote_records(res, ["cd_tipo_votavel", "qt_votos"]).groupBy(*race, *section, "nr_votavel").agg(
+            F.max(F.coalesce(integer_or_null("qt_votos"), F.lit(0))).alias("votos"),
+            F.max(F.col("cd_tipo_votavel") == NOMINAL).alias("nominal")), res.sparkSession, "elections/votes")
+    valid = F.when(~F.col("nr_votavel").isin(*BLANK_AND_NULL), F.col("votos"))
+    none = F.lit(0).cast("long")
+    sections = votes.groupBy(*race, *section).agg(F.coalesce(F.sum(valid), none).alias("validos"))
+    running = votes.filter(~F.col("nr_votavel").isin(*BLANK_AND_NULL)).groupBy(*race, "nr_votavel").agg(
+        F.sum("votos").alias("total"), F.max("nominal").alias("nominal"))
+    town = running.groupBy(*race).agg(F.sum("total").alias("town_total"))
+    running = running.filter("nominal").join(town, race).select(
+        *race, "nr_votavel", share("total", "town_total").alias("participacao_municipio"))
+    sections, running = (runtime.cut_lineage(df, res.sparkSession, "elections/grid") for df in (sections, running))
+    grid = sections.join(running, race).join(votes.select(*race, *section, "nr_votavel", "votos"),
+                                             [*race, *section, "nr_votavel"], "left")
+    own = share("votos", "validos")
+    grid = grid.withColumn("votos", F.coalesce("votos", none)).withColumn("participacao", own).withColumn(
+        "desvio", F.round(F.col("participacao") - F.col("participacao_municipio"), 9))
+    farthest = Window.partitionBy(*race, "nr_votavel").orderBy(F.abs("desvio").desc_nulls_last(), *section)
+    return grid.select(*race, "nr_votavel", *section, "votos", "validos", "participacao", "participacao_municipio",
+                       "desvio", F.row_number().over(farthest).alias("posicao"))
+
+
+def share(part: str, whole: str) -> Column:
+    """``part / whole``; null where there is nothing to share."""
+    return F.when(F.col(whole) != 0, F.col(part) / F.col(whole))
+
+
 def vote_total_columns() -> list[Column]:
     """Aggregates of running vote totals per state, office and ballot number."""
     return [F.sum(integer_or_null("qt_votos")).alias("qt_votos"),
@@ -326,3 +365,7 @@ def turnout_by_municipality_job(spark: SparkSession, root: str) -> DataFrame:
 
 def section_vote_consistency_job(spark: SparkSession, root: str) -> DataFrame:
     return section_vote_consistency(_res(spark, root))
+
+
+def candidate_section_share_job(spark: SparkSession, root: str) -> DataFrame:
+    return candidate_section_share(_res(spark, root))

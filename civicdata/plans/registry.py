@@ -191,6 +191,20 @@ def activity_report(spark: SparkSession, path: str, encoding: str = "ISO-8859-1"
     return read_ragged(spark, path, ACTIVITY_REPORT_COLUMNS, sep=";", encoding=encoding)
 
 
+def registry_changes(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Establishments that are in one of two registry snapshots only, or whose status differs between them.
+
+    The status is null on the side that lacks the establishment.  Repeated rows
+    count once; of rows that disagree within a snapshot the smallest status is taken.
+    """
+    key = F.concat("CNPJ_BASICO", "CNPJ_ORDEM", "CNPJ_DV").alias("CNPJ_COMPLETO")
+    old, new = (df.groupBy(key).agg(F.min("SITUACAO_CADASTRAL").alias(status), F.lit(True).alias(side))
+                for df, status, side in ((before, "situacao_anterior", "_before"), (now, "situacao_atual", "_now")))
+    both = old.join(new, "CNPJ_COMPLETO", "full_outer")
+    same = F.col("_before").eqNullSafe(F.col("_now")) & F.col("situacao_anterior").eqNullSafe(F.col("situacao_atual"))
+    return both.filter(~same).drop("_before", "_now")
+
+
 # --------------------------------------------------------------------------
 # Jobs over a folder of tables
 # --------------------------------------------------------------------------

@@ -30,7 +30,7 @@ written first, and the large record tables are joined once, to the written ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicdata import runtime
@@ -139,6 +139,38 @@ def declaration_gaps(decl: DataFrame) -> DataFrame:
     return calendar.join(filed, ["CNPJ_BASICO", "PA"], "left_anti")
 
 
+def trailing_revenue(decl: DataFrame, months: int = 12) -> DataFrame:
+    """Record 02000, ``(id_pgdas, PA, rbt12)``: revenue of the ``months`` calendar months before each declaration.
+
+    Only the company's current declarations count, missing months and null
+    revenues add nothing, and the declared month itself is left out.  The window
+    runs over one row per company and month, whatever the number of refilings.
+    """
+    filed = decl.filter(F.col("PA").rlike(_VALID_PA)).select(
+        company_root("Cnpjmatriz").alias("CNPJ_BASICO"), "PA", F.col("Pgdasd_ID_Declaracao").alias("id_pgdas"), "Rpa")
+    month = F.substring("PA", 1, 4).cast("int") * 12 + F.substring("PA", 5, 2).cast("int")
+    before = Window.partitionBy("CNPJ_BASICO").orderBy("month").rangeBetween(-months, -1)
+    sums = (filed.groupBy("CNPJ_BASICO", "PA").agg(F.max_by("Rpa", "id_pgdas").alias("Rpa")).withColumn("month", month)
+            .select("CNPJ_BASICO", "PA", F.coalesce(F.sum("Rpa").over(before), F.lit(0.0)).alias("rbt12")))
+    ids = filed.select("id_pgdas", "CNPJ_BASICO", "PA").distinct()
+    return _stored(ids, "filed").join(_stored(sums, "trailing"), ["CNPJ_BASICO", "PA"]).select("id_pgdas", "PA", "rbt12")
+
+
+def establishment_town_stays(estab: DataFrame) -> DataFrame:
+    """The periods during which each establishment belonged to one town, from its latest filing of every period.
+
+    A stay is a run of periods with the same town; months without a filing don't
+    end it, and going back to a former town begins a new one.
+    """
+    latest = estab.groupBy("CNPJ", "PA").agg(F.max_by("Cod_TOM", "id_pgdas").alias("Cod_TOM"))
+    in_order = Window.partitionBy("CNPJ").orderBy("PA")
+    moved = (~F.col("Cod_TOM").eqNullSafe(F.lag("Cod_TOM").over(in_order))).cast("int")
+    stays = latest.withColumn("moved", moved).withColumn("stay", F.sum("moved").over(in_order))
+    return stays.groupBy("CNPJ", "stay").agg(
+        F.min("PA").alias("inicio"), F.max("PA").alias("fim"), F.min("Cod_TOM").alias("Cod_TOM"),
+        F.count("*").alias("periodos")).drop("stay")
+
+
 def establishment_town_moves(estab: DataFrame) -> DataFrame:
     """Establishments whose latest filing of a period names another town than the earliest one."""
     ends = (estab.groupBy("CNPJ", "PA")
@@ -190,10 +222,12 @@ def municipal_extract(spark: SparkSession, tables: dict[str, DataFrame], town: s
     is written first and every other output is joined to the written copy,
     so it is computed once and later outputs survive executor loss.
 
-    Datasets: ``03000`` scope, ``00000`` declarations (one copy per scope row),
-    ``03100`` activities, band records ``registro=03110|03120|03130`` and
-    benefit records ``registro=03111|03112``; record rows match the scope on
-    declaration id and CNPJ, every input occurrence kept.
+    Datasets, one per record type: ``03000`` scope, ``00000`` declarations and
+    ``02000`` trailing revenue (one copy per scope row; the latter only where
+    ``tables`` holds ``pgdas_receita_anterior``), ``03100`` activities, bands
+    ``03110``, ``03120`` and ``03130``, exemptions ``03111`` and reductions
+    ``03112``; record rows match the scope on declaration id and CNPJ, every input
+    occurrence kept.
     """
     out = out.rstrip("/")
     scope_path = f"{out}/03000"
@@ -209,12 +243,15 @@ def municipal_extract(spark: SparkSession, tables: dict[str, DataFrame], town: s
     keys = scope.select("id_pgdas", "CNPJ")
     tables["pgdas_atividade"].join(keys, ["id_pgdas", "CNPJ"], "left_semi") \
         .write.mode("overwrite").parquet(f"{out}/03100")
-    faixa = tables["pgdas_faixa"]
-    bands = faixa.filter(F.col("registro").isin(*BAND_RECORDS)).join(keys, ["id_pgdas", "CNPJ"], "left_semi")
-    rebalanced(bands, ["registro"]).write.mode("overwrite").partitionBy("registro").parquet(f"{out}/bands")
-    benefit = tables["pgdas_beneficio"]
-    benefits = benefit.filter(F.col("registro").isin("03111", "03112")).join(keys, ["id_pgdas", "CNPJ"], "left_semi")
-    rebalanced(benefits, ["registro"]).write.mode("overwrite").partitionBy("registro").parquet(f"{out}/benefits")
+    for name, records in (("pgdas_faixa", list(BAND_RECORDS)), ("pgdas_beneficio", ["03111", "03112"])):
+        # The large table is read once; its rows in scope are then written by record type.
+        found = _stored(tables[name].filter(F.col("registro").isin(records))
+                        .join(keys, ["id_pgdas", "CNPJ"], "left_semi"), "extract")
+        for record in records:
+            found.filter(F.col("registro") == record).write.mode("overwrite").parquet(f"{out}/{record}")
+    if "pgdas_receita_anterior" in tables:
+        scope.select("id_pgdas").join(tables["pgdas_receita_anterior"], "id_pgdas") \
+            .write.mode("overwrite").parquet(f"{out}/02000")
     return scope
 
 
@@ -427,6 +464,10 @@ def establishment_town_moves_job(spark: SparkSession, root: str) -> DataFrame:
     return establishment_town_moves(*_t(spark, root, "pgdas_estabelecimento"))
 
 
+def establishment_town_stays_job(spark: SparkSession, root: str) -> DataFrame:
+    return establishment_town_stays(*_t(spark, root, "pgdas_estabelecimento"))
+
+
 def declared_vs_registered_municipality_job(spark: SparkSession, root: str) -> DataFrame:
     return declared_vs_registered_municipality(*_t(spark, root, "pgdas_estabelecimento", "estabelecimento_rfb"))
 
@@ -451,6 +492,16 @@ def municipal_extract_job(spark: SparkSession, root: str, town: str = DEFAULT_TO
     return municipal_extract(spark, tables, town, out, pa_from, pa_to)
 
 
+def municipal_trailing_revenue_job(spark: SparkSession, root: str, town: str = DEFAULT_TOWN,
+                                   out: str | None = None) -> DataFrame:
+    """Write the municipal extract with record 02000 computed from the declarations, and return that record."""
+    tables = {n: runtime.load(spark, root, n) for n in EXTRACT_TABLES}
+    tables["pgdas_receita_anterior"] = trailing_revenue(tables["pgdas_declaracao"])
+    out = (out or runtime.new_dir(spark, f"municipal_extract/{town}")).rstrip("/")
+    municipal_extract(spark, tables, town, out)
+    return spark.read.parquet(f"{out}/02000")
+
+
 def iss_audit_job(spark: SparkSession, root: str, status: str = "11", town: str = DEFAULT_TOWN,
                   out: str | None = None) -> DataFrame:
     result = iss_audit(*_t(spark, root, "pgdas_faixa", "pgdas_estabelecimento"), status, town)

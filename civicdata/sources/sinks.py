@@ -66,6 +66,34 @@ def replace_table(df: DataFrame, table: str, path: str | None = None,
     writer.saveAsTable(table)
 
 
+def put_files(df: DataFrame, table: str, by: str) -> None:
+    """Load landed files into a catalog table partitioned by ``by``, the column that names a row's file.
+
+    Only the partitions of the files in ``df`` are replaced, so loading a file
+    again, for instance after a run that was cut short, leaves no repeated rows.
+    """
+    spark = df.sparkSession
+    df = df.select(*(c for c in df.columns if c != by), by)
+    if not spark.catalog.tableExists(table):
+        df.limit(0).write.partitionBy(by).format("parquet").saveAsTable(table)
+    rows = rebalanced(df.select(*spark.table(table).columns), [by])
+    # An insert into a catalog table takes this mode from the session only, not from the writer's options.
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")
+    try:
+        rows.write.mode("overwrite").insertInto(table)
+    finally:
+        spark.conf.set(mode, before)
+
+
+def publish_table_view(spark: SparkSession, name: str, table: str, column: str, value: str) -> None:
+    """Publish the rows of a catalog table with one value of ``column`` as a view that other sessions can query."""
+    quoted = lambda full: ".".join("`" + part.replace("`", "``") + "`" for part in full.split("."))
+    text = value.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted(name)} AS SELECT * FROM {quoted(table)} WHERE {quoted(column)} = '{text}'")
+
+
 def publish_view(spark: SparkSession, name: str, df: DataFrame, global_view: bool = False) -> DataFrame:
     """Name a query for the session (or all sessions) and return the view as a DataFrame."""
     if global_view:

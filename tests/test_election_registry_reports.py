@@ -13,6 +13,7 @@ JOBS = {
     "party_votes_by_municipality": elections.party_votes_by_municipality_job,
     "turnout_by_municipality": elections.turnout_by_municipality_job,
     "section_vote_consistency": elections.section_vote_consistency_job,
+    "candidate_section_share": elections.candidate_section_share_job,
     "registry_check_digit_validation": registry.registry_check_digit_validation_job,
     "registry_active_by_municipality_activity": registry.registry_active_by_municipality_activity_job,
     "registry_openings_by_month": registry.registry_openings_by_month_job,
@@ -50,3 +51,14 @@ def test_contact_list_keeps_only_activities_in_the_lookup(spark):
     rows = registry.contact_list(registry.establishments(est), companies, activities, "0001").collect()
     assert [tuple(r) for r in rows] == [("11111111000100", "LOJA UM", "215555", " loja@mail.com", "4711302",
                                          "COMÉRCIO VAREJISTA")]
+
+
+def test_swapped_snapshots_swap_the_status_columns(spark):
+    """Made-up establishments: unchanged and repeated, changed, opened, closed down, and without a status."""
+    names = "CNPJ_BASICO string, CNPJ_ORDEM string, CNPJ_DV string, SITUACAO_CADASTRAL string"
+    snapshot = lambda rows: spark.createDataFrame([(r[0], "0001", "00", r[1]) for r in rows], names)
+    old = snapshot([("1", "02"), ("1", "02"), ("2", "02"), ("3", "08"), ("5", None)])
+    new = snapshot([("1", "02"), ("2", "04"), ("2", "04"), ("4", "02"), ("5", None), ("6", None)])
+    found = {tuple(r) for r in registry.registry_changes(old, new).collect()}
+    assert found == {("2000100", "02", "04"), ("3000100", "08", None), ("4000100", None, "02"), ("6000100", None, None)}
+    assert {(k, b, a) for k, a, b in map(tuple, registry.registry_changes(new, old).collect())} == found

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from civicdata.plans import reference_sql, slips, tax
+from civicdata.plans import integrity, reference_sql, slips, tax
 from tests.oracle import assert_same_rows
 
 JOBS = {
@@ -27,6 +27,9 @@ JOBS = {
     "declaration_gaps": tax.declaration_gaps_job,
     "establishment_town_moves": tax.establishment_town_moves_job,
     "declared_vs_registered_municipality": tax.declared_vs_registered_municipality_job,
+    "municipal_trailing_revenue": tax.municipal_trailing_revenue_job,
+    "establishment_town_stays": tax.establishment_town_stays_job,
+    "tax_lake_integrity": integrity.tax_lake_integrity_job,
     "municipal_slip_details": slips.municipal_slip_details_job,
     "municipal_slips": slips.municipal_slips_job,
     "slip_payment_reconciliation": slips.slip_payment_reconciliation_job,
@@ -56,3 +59,33 @@ def test_named_reports_bind_parameters(spark, small):
     assert sorted(map(tuple, named.collect())) == sorted(map(tuple, direct.collect()))
     with pytest.raises(TypeError):
         report("iss_audit", tables, municipio="6291")
+
+
+def test_extract_writes_one_whole_dataset_per_record_type(spark, small, scratch_dir):
+    tax.municipal_trailing_revenue_job(spark, small, out=f"{scratch_dir}/extract")
+    for record in ("03110", "03120", "03130", "03111", "03112"):
+        rows = spark.read.parquet(f"{scratch_dir}/extract/{record}")
+        assert {r[0] for r in rows.select("registro").distinct().collect()} == {record}
+    assert spark.read.parquet(f"{scratch_dir}/extract/02000").columns == ["id_pgdas", "PA", "rbt12"]
+
+
+def test_returning_to_a_former_town_starts_a_new_stay(spark):
+    filings = [("1", "202201", "a1", "10"), ("1", "202202", "a2", "10"), ("1", "202202", "a1", "77"), ("1", "202205", "a3", "20"),
+               ("1", "202206", "a4", "10"), ("1", "202206", "a4", "10"), ("2", "202201", "b1", "10")]
+    found = tax.establishment_town_stays(spark.createDataFrame(filings, "CNPJ string, PA string, id_pgdas string, Cod_TOM string"))
+    assert sorted(map(tuple, found.collect())) == [
+        ("1", "202201", "202202", "10", 2), ("1", "202205", "202205", "20", 1), ("1", "202206", "202206", "10", 1),
+        ("2", "202201", "202201", "10", 1)]
+
+
+def test_orphans_are_set_aside(spark, scratch_dir):
+    slips_known = spark.createDataFrame([(1,), (2,)], "NumDas long")
+    payments = spark.range(60_000).selectExpr("CASE WHEN id % 3 = 0 THEN 1 WHEN id = 1 THEN 9 WHEN id = 2 THEN NULL ELSE 2 END AS numero_das",
+                                              "repeat(uuid(), 3) AS note")
+    payments.write.parquet(f"{scratch_dir}/payments")
+    link = integrity.Link("das_pagamento", ("numero_das",), "das_guia", ("NumDas",))
+    tables = {"das_pagamento": spark.read.parquet(f"{scratch_dir}/payments"), "das_guia": slips_known}
+    found = integrity.check_links(spark, tables, f"{scratch_dir}/orphans", (link, link)).collect()
+    assert [tuple(r) for r in found] == [("das_pagamento", "das_guia", 60_000, 2)] * 2
+    lost = spark.read.parquet(f"{scratch_dir}/orphans/das_pagamento/das_guia")
+    assert {r[0] for r in lost.select("numero_das").collect()} == {9, None}
