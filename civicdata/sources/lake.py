@@ -9,18 +9,24 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 
-from civicdata.operators.frames import widen_floats
+from civicdata import runtime
+from civicdata.operators.frames import union_all
+from civicdata.sources.archives import storage_of
 from civicdata.sources.sinks import write_periods
 
+# Footers are read on the executors; the code travels with the job.
+runtime.ship_by_value(__name__)
+
 log = logging.getLogger(__name__)
 
 # Record types of a declaration lake, as they appear in raw file paths ("df_<type>").
@@ -86,81 +92,108 @@ def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def route_files(manifest: DataFrame, patterns: Sequence[str], prefix: str = "df_") -> DataFrame:
-    """Tag each file with the first record type whose ``<prefix><type>`` occurs in its path.
-
-    Files matching no type get a null ``record_type``; report them with
-    ``filter(record_type IS NULL)``.
-    """
-    tag = None
-    for p in patterns:
-        cond = F.col("path").contains(f"{prefix}{p}")
-        tag = F.when(cond, F.lit(p)) if tag is None else tag.when(cond, F.lit(p))
-    return manifest.withColumn("record_type", tag)
-
+def record_type(path: Column, types: Sequence[str], prefix: str = "df_") -> Column:
+    """The first of ``types`` whose ``<prefix><type>`` occurs in the path, else null."""
+    return F.coalesce(*(F.when(path.contains(f"{prefix}{t}"), F.lit(t)) for t in types))
 
-def widened_schema(spark: SparkSession, paths: Sequence[str]) -> T.StructType:
-    """Columns of all Parquet files in ``paths``, single-precision floats as doubles.
 
-    Spark does not merge a float column with a double one, so files that do not
-    agree are halved until they do.
-    """
-    try:
-        return widen_floats(spark.read.option("mergeSchema", "true").parquet(*paths)).schema
-    except (PySparkException, Py4JJavaError) as problem:
-        if len(paths) == 1 or "CANNOT_MERGE" not in str(problem):
-            raise
-    fields = {}
-    for part in (paths[: len(paths) // 2], paths[len(paths) // 2:]):
-        for field in widened_schema(spark, part):
-            known = fields.setdefault(field.name, field)
-            if known.dataType != field.dataType:
-                raise ValueError(f"column {field.name} is {known.dataType} in some files and {field.dataType} in others")
-    return T.StructType(list(fields.values()))
+def route_files(manifest: DataFrame, patterns: Sequence[str], prefix: str = "df_") -> DataFrame:
+    """Tag each file with its record type; files that match none get a null ``record_type``."""
+    return manifest.withColumn("record_type", record_type(F.col("path"), patterns, prefix))
 
 
-def consolidate(spark: SparkSession, root: str, out: str, period: str | None = None,
-                types: Sequence[str] = RECORD_TYPES, prefix: str = "df_",
-                parallel_types: int = 4) -> tuple[DataFrame, list[str]]:
-    """Consolidate raw record files into one dataset per record type, partitioned by ``PA``.
+def merged_schemas(files: DataFrame) -> dict[str, str]:
+    """Column names and types of each ``record_type`` over all its Parquet files (``path``), in the form Spark reads.
 
-    Files under ``root`` are routed to record types by path; each type is read
-    in one multi-path scan (schemas merged by name), single-precision float
-    columns are read as double, and the dataset ``<out>/<type>`` is written
-    partitioned by ``PA``, replacing only the periods written.  Types without
-    files are skipped and returned in the second element; files matching no
-    type are logged.
+    Single-precision floats become doubles.  The executors read the files' footers; only the distinct columns and types
+    come back.  Spark's own merge would fail where a column is single precision
+    in some files and double in others.
+    """
 
-    Returns ``(counts, skipped)``; ``counts`` has one row per ``(registro, PA)``
-    of this input, with ``n_rows``.
+    def footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            found = []
+            for kind, path in zip(pdf["record_type"], pdf["path"]):
+                fs, inner = storage_of(path)
+                with fs.open_input_file(inner) as f:
+                    columns = pq.read_schema(f)
+                for place, field in enumerate(columns):
+                    # Old-style timestamps are instants, although their files name no zone.
+                    plain_time = pa.types.is_timestamp(field.type) and field.type.unit != "ns"
+                    kind_of_value = from_arrow_type(field.type, prefer_timestamp_ntz=plain_time)
+                    found.append((kind, field.name, place, kind_of_value.simpleString().replace("float", "double")))
+            yield pd.DataFrame(found, columns=["record_type", "name", "place", "type"])
+
+    columns = files.select("record_type", "path").mapInPandas(
+        footers, "record_type string, name string, place int, type string")
+    merged = columns.groupBy("record_type", "name").agg(F.min("place").alias("place"), F.collect_set("type").alias("types"))
+    columns_of: dict[str, list[str]] = {}
+    for row in merged.orderBy("record_type", "place", "name").collect():
+        if len(row["types"]) > 1:
+            raise ValueError(f"column {row['name']} of {row['record_type']} has different types: {sorted(row['types'])}")
+        name = row["name"].replace("`", "``")
+        columns_of.setdefault(row["record_type"], []).append(f"`{name}` {row['types'][0]}")
+    return {kind: ", ".join(found) for kind, found in columns_of.items()}
+
+
+def consolidate_files(spark: SparkSession, root: str, out: str, types: Sequence[str], kind_of: Callable[[Column], Column],
+                      period_of: Callable[[Column], Column] | None = None, without_repeats: Sequence[str] = (),
+                      period: str | None = None, parallel_types: int = 4) -> tuple[DataFrame, list[str]]:
+    """Write the Parquet files under ``root`` as one dataset ``<out>/<type>`` per type, partitioned by ``PA``.
+
+    ``kind_of`` and ``period_of`` tell a file's type and period from its path;
+    without the latter the rows' own ``PA`` counts.  Only periods that are
+    present in the input are replaced.  Exact repeats within a period are
+    dropped for the types ``without_repeats``.  Files of no type are logged, and
+    types without files are skipped and returned in the second element.
+
+    Returns ``(counts, skipped)``; ``counts`` has the rows read and written per
+    ``conjunto`` and ``PA`` of this input.
     """
-    manifest = route_files(file_manifest(spark, root, glob="*.parquet"), types, prefix)
-    routed = manifest.groupBy("record_type").agg(F.sort_array(F.collect_list("path")).alias("paths")).collect()
-    by_type = {r["record_type"]: list(r["paths"]) for r in routed}
-    unrouted = by_type.pop(None, [])
-    if unrouted:
-        log.warning("%d files match no record type, e.g. %s", len(unrouted), unrouted[:3])
-    skipped = [t for t in types if t not in by_type]
+    files = runtime.cut_lineage(file_manifest(spark, root, glob="*.parquet").withColumn("record_type", kind_of(F.col("path"))),
+                                spark, "lake/files")
+    unknown = files.filter(F.col("record_type").isNull() | ~F.col("record_type").isin(list(types)))
+    if examples := unknown.select("path").take(3):
+        log.warning("%d files match no record type, e.g. %s", unknown.count(), [row["path"] for row in examples])
+    schemas = merged_schemas(files.filter(F.col("record_type").isin(list(types))))
+    skipped = [t for t in types if t not in schemas]
     if skipped:
         log.warning("record types without files: %s", ", ".join(skipped))
 
     def one(t: str) -> DataFrame:
-        df = spark.read.schema(widened_schema(spark, by_type[t])).parquet(*by_type[t])
+        # Spark leaves out the other types' files when it lists the folder.
+        path = F.col("_metadata.file_path")
+        df = (spark.read.schema(schemas[t]).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+              .parquet(root).filter(kind_of(path) == t))
+        if period_of is not None:
+            df = df.withColumn("PA", period_of(path))
         if period is not None:
             df = df.filter(F.col("PA") == F.lit(period))
-        write_periods(df, f"{out.rstrip('/')}/{t}")
+        target = f"{out.rstrip('/')}/{t}"
+        write_periods(df.distinct() if t in without_repeats else df, target)
         # Counting reads the period column only; the target may hold periods of earlier runs.
-        return (df.groupBy("PA").agg(F.count(F.lit(1)).alias("n_rows"))
-                .select(F.lit(t).alias("registro"), F.col("PA").cast("string").alias("PA"), "n_rows"))
+        by_period = lambda rows, name: rows.groupBy(F.col("PA").cast("string").alias("PA")).agg(F.count("*").alias(name))
+        kept = spark.read.schema("PA string").parquet(target)
+        return by_period(df, "linhas_lidas").join(by_period(kept, "linhas_gravadas"), "PA").select(
+            F.lit(t).alias("conjunto"), "PA", "linhas_lidas", "linhas_gravadas")
 
     # Record types are independent jobs; running them side by side keeps the
     # cluster busy when some types are small.
-    present = [t for t in types if t in by_type]
+    present = [t for t in types if t in schemas]
+    if not present:
+        return spark.createDataFrame([], "conjunto string, PA string, linhas_lidas long, linhas_gravadas long"), skipped
     with ThreadPoolExecutor(max_workers=max(1, min(parallel_types, len(present)))) as pool:
-        counts = list(pool.map(one, present))
-    if not counts:
-        return spark.createDataFrame([], "registro string, PA string, n_rows long"), skipped
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result, skipped
+        return union_all(list(pool.map(one, present))), skipped
+
+
+def consolidate(spark: SparkSession, root: str, out: str, period: str | None = None,
+                types: Sequence[str] = RECORD_TYPES, prefix: str = "df_",
+                parallel_types: int = 4) -> tuple[DataFrame, list[str]]:
+    """Consolidate raw record files, told apart by ``<prefix><type>`` in their path, with :func:`consolidate_files`.
+
+    Returns ``(counts, skipped)``; ``counts`` has one row per ``(registro, PA)``
+    of this input, with ``n_rows``.
+    """
+    counts, skipped = consolidate_files(spark, root, out, types, lambda path: record_type(path, types, prefix),
+                                        period=period, parallel_types=parallel_types)
+    return counts.select(F.col("conjunto").alias("registro"), "PA", F.col("linhas_lidas").alias("n_rows")), skipped
