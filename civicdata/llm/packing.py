@@ -32,7 +32,7 @@ from pyspark.sql.functions import pandas_udf
 from tokenizers import normalizers, pre_tokenizers
 
 from civicdata import runtime
-from civicdata.llm.chunk_ids import ChunkIds, joined, pick, run_sums
+from civicdata.llm.chunk_ids import ChunkIds, library_ids, run_sums, split_marks
 from civicdata.llm.words import in_small_batches
 
 runtime.ship_by_value(__name__)
@@ -42,7 +42,7 @@ LETTERS_AND_MARKS = r'^(?P<word>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[.,;:!?)\]"]*
 WORDS_A_LINE = 64
 WORD_END = "</w>"
 # Bytes of text that a task encodes together.
-BYTES_AT_ONCE = 8 << 20
+BYTES_AT_ONCE = 4 << 20
 
 
 class WordTokenizer:
@@ -65,33 +65,18 @@ class WordTokenizer:
                         if token.endswith(WORD_END)]] = True
         self.chunks = ChunkIds(self.encode_chunks)
 
-    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = words.to_pylist()
         lines = [" ".join(words[i: i + WORDS_A_LINE]) for i in range(0, len(words), WORDS_A_LINE)]
-        ids, _ = joined(self.plain.encode_batch_fast(lines, add_special_tokens=False))
+        ids, _ = library_ids(self.plain, lines)
         counts = np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
         if len(counts) != len(words):
             raise ValueError("the tokenizer does not mark the end of every word")
         return ids, counts
 
     def encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        found = pc.extract_regex(chunks, LETTERS_AND_MARKS)
-        plain = found.is_valid()
-        found, others = found.filter(plain), chunks.filter(pc.invert(plain)).to_pylist()
-        words = pc.utf8_lower(pc.struct_field(found, "word")).dictionary_encode()
-        marks = pc.struct_field(found, "marks").dictionary_encode()
-        word_ids, word_counts = self.encode_words(words.dictionary.to_pylist())
-        other_ids, other_counts = joined(self.library.encode_batch_fast(
-            ["", *marks.dictionary.to_pylist(), *others], add_special_tokens=False))
-        # Each chunk is a word and its marks, or something else and nothing.
-        nothing, first_mark = len(word_counts), len(word_counts) + 1
-        parts = np.full((len(chunks), 2), nothing)
-        plain = plain.to_numpy(zero_copy_only=False)
-        parts[plain, 0] = words.indices.to_numpy(zero_copy_only=False)
-        parts[plain, 1] = first_mark + marks.indices.to_numpy(zero_copy_only=False)
-        parts[~plain, 0] = first_mark + len(marks.dictionary) + np.arange(len(others))
-        ids, counts = pick(np.concatenate([word_ids, other_ids]), np.concatenate([word_counts, other_counts]),
-                           parts.ravel())
-        return ids, counts.reshape(-1, 2).sum(axis=1)
+        return split_marks(chunks, LETTERS_AND_MARKS, pc.utf8_lower, self.encode_words,
+                           lambda others: library_ids(self.library, others.to_pylist()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, joined, and how many each has."""

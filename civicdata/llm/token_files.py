@@ -33,6 +33,8 @@ from itertools import count as count_up
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,14 +42,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from civicdata import runtime
+from civicdata.llm.chunk_ids import ChunkIds, library_ids, run_sums, split_marks
 from civicdata.llm.words import in_small_batches
 
 runtime.ship_by_value(__name__)
 
-# Pieces of text that a byte-level tokenizer splits apart anyway: cuts lie before spaces that follow no white space.
+# Cuts lie before spaces that follow no white space: a byte-level tokenizer splits there anyway.
 CHUNK = re.compile(r" *[^ ]+(?:(?<=\s) +[^ ]*)*| +")
-REMEMBERED_CHUNKS = 1 << 19
-CHUNKS_A_LINE, LINES_AT_ONCE = 64, 1024
+# White space of any kind before a space; texts without it can be cut at every space.
+SPACES = r"\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+SPACE_AFTER_SPACE = f"[{SPACES}] "
+# Line ends that stand alone between other characters are tokens of their own; these are the others.
+LINE_END_NEAR_SPACE = rf"(?:^|[{SPACES}])\n|\n(?:$|[{SPACES}])"
+# A word of plain letters and the space before it, with punctuation behind: the tokenizer always splits the two.
+LETTERS_AND_MARKS = r'^(?P<word> [A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[.,;:!?)\]"]*)$'
+WORDS_A_LINE = 64
 STORE = ("shard long, doc_ids array<long>, doc_symbols binary, doc_tokens binary, rules binary, lengths binary, "
          "symbols binary, first_rule long, tokens long")
 
@@ -63,53 +72,70 @@ class ChunkTokenizer:
         # Spark runs a task on every core, so the library's own threads would only compete for them.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = tokenizers.Tokenizer.from_file(path)
-        added = [re.escape(token.content) for token in self.library.get_added_tokens_decoder().values()]
-        self.added = re.compile("|".join(added) or r"(?!)")
+        self.added = [token.content for token in self.library.get_added_tokens_decoder().values()]
         self.size = self.library.get_vocab_size(with_added_tokens=True)
         # A byte-level token is written with one character for each byte it stands for.
         self.width = np.zeros(self.size, np.int64)
         for token, number in self.library.get_vocab(with_added_tokens=True).items():
             self.width[number] = len(token)
-        self.known: dict[str, bytes] = {}
-
-    def learn(self, chunks: list[str]) -> None:
-        """Encode chunks by the line: one call for many is much cheaper, and words split at the same places.
-
-        Chunks that start with a space and end in a letter or mark can follow each
-        other as they do in texts; the others are encoded by themselves.
-        """
-        plain = [c for c in chunks if c[0] == " " and not c[-1].isspace()]
-        lines = [plain[i: i + CHUNKS_A_LINE] for i in range(0, len(plain), CHUNKS_A_LINE)]
-        lines += [[c] for c in chunks if c[0] != " " or c[-1].isspace()]
-        for at in range(0, len(lines), LINES_AT_ONCE):
-            some = lines[at: at + LINES_AT_ONCE]
-            for line, found in zip(some, self.library.encode_batch_fast(list(map("".join, some)),
-                                                                        add_special_tokens=False)):
-                ids = np.array(found.ids, np.uint32)
-                raw = ids.tobytes()
-                if len(line) == 1:
-                    self.known[line[0]] = raw
-                    continue
-                reach = np.cumsum(self.width[ids])
-                ends = np.cumsum([len(chunk.encode()) for chunk in line])
-                cuts = np.searchsorted(reach, ends)
-                if not np.array_equal(reach[cuts], ends):
-                    raise ValueError("the tokenizer joins words across spaces")
-                start = 0
-                for chunk, end in zip(line, (4 * (cuts + 1)).tolist()):
-                    self.known[chunk] = raw[start:end]
-                    start = end
+        # A word is found with several marks behind it, so words are remembered, too.
+        self.words, self.chunks = ChunkIds(self.encode_words), ChunkIds(self.encode_chunks)
+
+    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words by the line, one call for many; each begins with a space, so they split at the same places."""
+        texts = words.to_pylist()
+        ids, _ = library_ids(self.library, ["".join(texts[i: i + WORDS_A_LINE]) for i in range(0, len(texts), WORDS_A_LINE)])
+        reach, ends = np.cumsum(self.width[ids]), np.cumsum(pc.binary_length(words).to_numpy(zero_copy_only=False))
+        last = np.searchsorted(reach, ends)
+        if not np.array_equal(reach[last], ends):
+            raise ValueError("the tokenizer joins words across spaces")
+        return ids, np.diff(last, prepend=-1)
+
+    def encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return split_marks(chunks, LETTERS_AND_MARKS, lambda words: words, self.words,
+                           lambda others: library_ids(self.library, others.to_pylist()))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        whole = {i: np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
-                 for i, text in enumerate(texts) if self.added.search(text)}
-        split = [[] if i in whole else CHUNK.findall(text) for i, text in enumerate(texts)]
-        if len(self.known) > REMEMBERED_CHUNKS:
-            self.known = {}
-        self.learn([chunk for chunk in set().union(*split) if chunk not in self.known])
-        find = self.known.__getitem__
-        return [whole[i] if i in whole else np.frombuffer(b"".join(map(find, chunks)), np.uint32)
-                for i, chunks in enumerate(split)]
+        """The ids of every text."""
+        column = pa.array(texts, pa.string())
+        special = np.zeros(len(texts), bool)
+        for token in self.added:
+            special |= pc.match_substring(column, token).to_numpy(zero_copy_only=False)
+        spaced = pc.match_substring_regex(column, SPACE_AFTER_SPACE).to_numpy(zero_copy_only=False) & ~special
+        plain = ~(special | spaced)
+        lines = plain & ~pc.match_substring_regex(column, LINE_END_NEAR_SPACE).to_numpy(zero_copy_only=False)
+        found: list[np.ndarray] = [np.empty(0, np.uint32)] * len(texts)
+        groups = [(chosen, *self._cut_at_spaces(column.filter(pa.array(chosen)), own_line_ends))
+                  for chosen, own_line_ends in ((lines, True), (plain & ~lines, False)) if chosen.any()]
+        if spaced.any():
+            split = [CHUNK.findall(texts[i]) for i in np.flatnonzero(spaced)]
+            groups.append((spaced, pa.array([chunk for chunks in split for chunk in chunks], pa.string()),
+                           np.append(0, np.cumsum([len(chunks) for chunks in split]))))
+        for chosen, chunks, borders in groups:
+            ids, counts = self.chunks(chunks)
+            ends = np.cumsum(run_sums(counts, borders))
+            for i, part in zip(np.flatnonzero(chosen), np.split(ids, ends[:-1])):
+                found[i] = part
+        for i in np.flatnonzero(special):
+            found[i] = np.array(self.library.encode(texts[i], add_special_tokens=False).ids, np.uint32)
+        return found
+
+    @staticmethod
+    def _cut_at_spaces(texts: pa.Array, own_line_ends: bool) -> tuple[pa.Array, np.ndarray]:
+        """Chunks of all texts, with the space before them where there is one, and where each text's chunks begin.
+
+        With ``own_line_ends`` line ends are chunks by themselves.
+        """
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " \n ") if own_line_ends else texts, " ")
+        chunks, borders = split.flatten(), split.offsets.to_numpy()
+        unspaced = np.zeros(len(chunks) + 1, bool)
+        unspaced[borders[:-1]] = True
+        if own_line_ends:
+            line_end = pc.equal(chunks, "\n").to_numpy(zero_copy_only=False)
+            unspaced[:-1] |= line_end
+            unspaced[1:] |= line_end
+        before = pa.DictionaryArray.from_arrays(pa.array(unspaced[:-1].astype(np.int8)), [" ", ""]).cast(pa.string())
+        return pc.binary_join_element_wise(before, chunks, ""), borders
 
 
 def sort_pairs(left: np.ndarray, right: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -265,8 +291,15 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                     "tokens": [stream[4 * a: 4 * (a + n)] for a, n in zip(starts.tolist(), lengths.tolist())]})
 
     store = spark.read.parquet(path)
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    starts = store.select("shard", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("start"))
+    # A shard's number begins with that of its task, so the tasks' sums are added up first.
+    shards = store.select("shard", F.shiftright("shard", 32).alias("task"), "tokens")
+    earlier = lambda window: F.coalesce(
+        F.sum("tokens").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    tasks = shards.groupBy("task").agg(F.sum("tokens").alias("tokens"))
+    tasks = tasks.select("task", earlier(Window.orderBy("task")).alias("before"))
+    within = earlier(Window.partitionBy("task").orderBy("shard"))
+    starts = shards.select("shard", "task", within.alias("within")).join(tasks, "task").select(
+        "shard", (F.col("before") + F.col("within")).alias("start"))
     starts = runtime.cut_lineage(starts, spark, "tokens/starts")
-    return store.drop("lengths", "doc_symbols").join(F.broadcast(starts), "shard").mapInPandas(
+    return store.drop("lengths", "doc_symbols").join(starts, "shard").mapInPandas(
         unpack, "doc_id long, start long, n_tokens long, tokens binary")
