@@ -181,7 +181,8 @@ def contact_clusters(spark: SparkSession, est: DataFrame) -> DataFrame:
     tax id of its group and ``tamanho`` the number of establishments in it.
     """
     comp = connected_components(spark, contact_memberships(est), node="CNPJ_COMPLETO", key="key")
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("tamanho"))
+    # Stored, so that a group with a large share of all establishments is split in the join.
+    sizes = runtime.cut_lineage(comp.groupBy("component").agg(F.count(F.lit(1)).alias("tamanho")), spark, "contacts/sizes")
     return (comp.join(sizes, "component").filter(F.col("tamanho") > 1)
             .select("CNPJ_COMPLETO", F.col("component").alias("grupo"), "tamanho"))
 

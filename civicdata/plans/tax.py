@@ -422,13 +422,12 @@ def declaration_revenue_anomaly(decl: DataFrame, threshold: float = 3.5) -> Data
     company with fewer than three declarations or no spread is not scored.
     """
     cur = current_ids(decl).select(F.col("Pgdasd_ID_Declaracao"))
-    rows = (_distinct_declarations(decl.join(cur, "Pgdasd_ID_Declaracao", "left_semi"))
-            .select("Pgdasd_ID_Declaracao", company_root("Cnpjmatriz").alias("CNPJ_BASICO"), "PA", "Rpa"))
-    center = rows.groupBy("CNPJ_BASICO").agg(
-        F.percentile_approx("Rpa", 0.5, 10000).alias("mediana"), F.count("Rpa").alias("n"))
-    dev = (rows.join(center, "CNPJ_BASICO")
-           .withColumn("_abs", F.abs(F.col("Rpa") - F.col("mediana"))))
-    spread = dev.groupBy("CNPJ_BASICO").agg(F.percentile_approx("_abs", 0.5, 10000).alias("mad"))
+    rows = _stored(_distinct_declarations(decl.join(cur, "Pgdasd_ID_Declaracao", "left_semi"))
+                   .select("Pgdasd_ID_Declaracao", company_root("Cnpjmatriz").alias("CNPJ_BASICO"), "PA", "Rpa"), "revenue")
+    center = _stored(rows.groupBy("CNPJ_BASICO").agg(
+        F.percentile_approx("Rpa", 0.5, 10000).alias("mediana"), F.count("Rpa").alias("n")), "medians")
+    dev = _stored(rows.join(center, "CNPJ_BASICO").withColumn("_abs", F.abs(F.col("Rpa") - F.col("mediana"))), "deviations")
+    spread = _stored(dev.groupBy("CNPJ_BASICO").agg(F.percentile_approx("_abs", 0.5, 10000).alias("mad")), "spreads")
     scored = dev.join(spread, "CNPJ_BASICO").withColumn(
         "score", F.when((F.col("n") >= 3) & (F.col("mad") > 0),
                         F.lit(0.6745) * (F.col("Rpa") - F.col("mediana")) / F.col("mad")))
