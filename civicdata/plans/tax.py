@@ -38,7 +38,6 @@ from civicdata.functions.columns import company_root, compact_date, integer_or_n
 from civicdata.operators.frames import (
     code_equals, latest_in_scope, latest_per_key, payment_summary, where_period,
 )
-from civicdata.sources.sinks import rebalanced
 
 DEFAULT_TOWN = "6291"
 

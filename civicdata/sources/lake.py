@@ -105,9 +105,9 @@ def route_files(manifest: DataFrame, patterns: Sequence[str], prefix: str = "df_
 def merged_schemas(files: DataFrame) -> dict[str, str]:
     """Column names and types of each ``record_type`` over all its Parquet files (``path``), in the form Spark reads.
 
-    Single-precision floats become doubles.  The executors read the files' footers; only the distinct columns and types
-    come back.  Spark's own merge would fail where a column is single precision
-    in some files and double in others.
+    Single-precision floats become doubles; Spark's own merge would fail where a
+    column is single precision in some files and double in others.  The executors
+    read the files' footers, and only the distinct columns and types come back.
     """
 
     def footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
