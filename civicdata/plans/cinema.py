@@ -35,6 +35,8 @@ BOX_OFFICE_COLUMNS = ["data_exibicao", "titulo_filme", "sessao", *[c.lower() for
 SESSION_COLUMNS = [c for c in BOX_OFFICE_COLUMNS if c != "nome_arquivo"]
 FILM_COLUMNS = ["cpb_roe", "titulo_filme", "titulo_original", "titulo_brasil", "pais_obra"]
 NATIONAL_COUNTRY = "BRASIL"
+# What landed files say of a subtitled session.
+SUBTITLED = "SIM"
 
 ROOM_DATE_COLUMNS = ["DATA_SITUACAO_SALA", "DATA_INICIO_FUNCIONAMENTO_SALA", "DATA_SITUACAO_COMPLEXO"]
 ROOM_SEAT_COLUMNS = ["ASSENTOS_SALA", "ASSENTOS_CADEIRANTES", "ASSENTOS_MOBILIDADE_REDUZIDA",
@@ -297,6 +299,61 @@ def exhibitor_room_activity(box: DataFrame) -> DataFrame:
                  F.max(day).alias("ultimo_dia"), F.count_distinct(day).alias("dias_com_sessao")))
 
 
+def weekly_chart(box: DataFrame) -> DataFrame:
+    """Place, audience, change and running total of every film per cinema week (Thursday to Wednesday).
+
+    A session counts in the week of its show, whenever it was reported.
+    ``variacao`` compares with the calendar week directly before and is null if
+    the film had no session then; ``semana_em_cartaz`` counts calendar weeks
+    since the film's first one.  The windows run over one row per film and week.
+    """
+    thursday = F.date_add(F.trunc(F.date_sub(F.to_date("data_exibicao"), 3), "week"), 3)
+    weeks = (sessions(box).filter(F.col("data_exibicao").isNotNull()).groupBy(thursday.alias("semana"), "cpb_roe")
+             .agg(F.count("*").alias("sessoes"), F.count_distinct("registro_sala").alias("salas"),
+                  F.sum("publico").alias("publico")))
+    place = Window.partitionBy("semana").orderBy(F.desc("publico"), F.asc_nulls_last("cpb_roe"))
+    film = Window.partitionBy("cpb_roe").orderBy("semana")
+    followed = F.lag("semana").over(film) == F.date_sub("semana", 7)
+    return weeks.select(
+        "semana", "cpb_roe", F.row_number().over(place).alias("posicao"), "sessoes", "salas", "publico",
+        F.when(followed, F.col("publico") - F.lag("publico").over(film)).alias("variacao"),
+        F.sum("publico").over(film).alias("acumulado"),
+        (F.datediff("semana", F.first("semana").over(film)) / 7 + 1).cast("int").alias("semana_em_cartaz"))
+
+
+def monthly_figures(box: DataFrame) -> DataFrame:
+    """Sessions, audience, films and rooms per month, for the country and for every state.
+
+    Films and rooms don't add up over states, so both levels are counted from
+    the same totals per month, state, film and room.  Sessions without a state
+    count for the country only.
+    """
+    audience = lambda column, value: F.sum(F.when(F.col(column) == value, F.col("publico")).otherwise(0))
+    totals = (sessions(box).filter(F.col("data_exibicao").isNotNull())
+              .groupBy(F.date_format("data_exibicao", "yyyy-MM").alias("mes"), "uf_sala_complexo", "cpb_roe", "registro_sala")
+              .agg(F.count("*").alias("sessoes"), F.sum("publico").alias("publico"),
+                   audience("pais_obra", NATIONAL_COUNTRY).alias("publico_brasileiro"),
+                   audience("legendada", SUBTITLED).alias("publico_legendado")))
+    summed = ["sessoes", "publico", "publico_brasileiro", "publico_legendado"]
+    country = F.grouping("uf_sala_complexo") == 1
+    return (totals.groupingSets([["mes"], ["mes", "uf_sala_complexo"]], "mes", "uf_sala_complexo")
+            .agg(F.when(country, "NACIONAL").otherwise("ESTADUAL").alias("nivel"), *(F.sum(c).alias(c) for c in summed),
+                 F.count_distinct("cpb_roe").alias("filmes"), F.count_distinct("registro_sala").alias("salas"))
+            .filter((F.col("nivel") == "NACIONAL") | F.col("uf_sala_complexo").isNotNull())
+            .select("nivel", "mes", "uf_sala_complexo", *summed, "filmes", "salas"))
+
+
+def subtitling_effect(box: DataFrame) -> DataFrame:
+    """Mean audience of subtitled and other sessions of the same film and state, where it has both kinds."""
+    subtitled = F.col("legendada") == SUBTITLED
+    mean = lambda kind: F.avg(F.when(kind, F.col("publico")))
+    return (sessions(box).groupBy("uf_sala_complexo", "cpb_roe")
+            .agg(F.count_if(subtitled).alias("sessoes_legendadas"), F.count_if(~subtitled).alias("sessoes_outras"),
+                 mean(subtitled).alias("media_legendadas"), mean(~subtitled).alias("media_outras"))
+            .filter("sessoes_legendadas > 0 AND sessoes_outras > 0")
+            .withColumn("diferenca", F.col("media_legendadas") - F.col("media_outras")))
+
+
 def film_daily_audience(box: DataFrame) -> DataFrame:
     """Audience per film and show day, each session once."""
     return (sessions(box).filter(F.col("data_exibicao").isNotNull())
@@ -399,3 +456,11 @@ def exhibitor_room_activity_job(spark: SparkSession, root: str) -> DataFrame:
 
 def film_audience_forecast_job(spark: SparkSession, root: str, horizon: int = 7) -> DataFrame:
     return film_audience_forecast(cleaned_box_office_job(spark, root), horizon)
+
+
+def weekly_chart_job(spark: SparkSession, root: str) -> DataFrame:
+    return weekly_chart(cleaned_box_office_job(spark, root))
+
+
+def subtitling_effect_job(spark: SparkSession, root: str) -> DataFrame:
+    return subtitling_effect(cleaned_box_office_job(spark, root))

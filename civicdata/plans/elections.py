@@ -322,6 +322,27 @@ def candidate_section_share(res: DataFrame) -> DataFrame:
                        "desvio", F.row_number().over(farthest).alias("posicao"))
 
 
+def runoff_gain(res: DataFrame) -> DataFrame:
+    """Votes that each runoff candidate gained between the rounds, per town, against those set free by eliminated ones.
+
+    Blank and null votes are left out.  Totals of a town run over one row per
+    candidate, so they are small whatever the number of sections.
+    """
+    race = ["ano_eleicao", "cd_cargo_pergunta", "cd_municipio"]
+    votes = vote_records(res.filter(~F.col("nr_votavel").isin(*BLANK_AND_NULL)), ["ano_eleicao", "nr_turno", "qt_votos"])
+    second, count = F.col("nr_turno") == "2", integer_or_null("qt_votos")
+    in_round = lambda number: F.coalesce(F.sum(F.when(F.col("nr_turno") == number, count)), F.lit(0))
+    found = votes.groupBy(*race, "nr_votavel").agg(
+        in_round("1").alias("votos_1"), in_round("2").alias("votos_2"), F.count_if(second).alias("runs"))
+    town = Window.partitionBy(*race)
+    free = F.sum(F.when(F.col("runs") == 0, F.col("votos_1")).otherwise(0)).over(town)
+    found = found.select("*", F.sum("votos_1").over(town).alias("all_1"), F.sum("votos_2").over(town).alias("all_2"),
+                         free.alias("liberados"))
+    return found.filter("runs > 0").select(
+        *race, "nr_votavel", "votos_1", "votos_2", (F.col("votos_2") - F.col("votos_1")).alias("ganho"),
+        share("votos_1", "all_1").alias("participacao_1"), share("votos_2", "all_2").alias("participacao_2"), "liberados")
+
+
 def share(part: str, whole: str) -> Column:
     """``part / whole``; null where there is nothing to share."""
     return F.when(F.col(whole) != 0, F.col(part) / F.col(whole))
@@ -369,3 +390,7 @@ def section_vote_consistency_job(spark: SparkSession, root: str) -> DataFrame:
 
 def candidate_section_share_job(spark: SparkSession, root: str) -> DataFrame:
     return candidate_section_share(_res(spark, root))
+
+
+def runoff_gain_job(spark: SparkSession, root: str) -> DataFrame:
+    return runoff_gain(_res(spark, root))

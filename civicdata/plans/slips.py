@@ -47,14 +47,13 @@ def municipal_slips(slips: DataFrame, details: DataFrame, town: str = DEFAULT_TO
     return _distinct_slips(slips.join(scope, "NumDas", "left_semi")).select(*SLIP_COLUMNS)
 
 
-def slip_payment_reconciliation(slips: DataFrame, details: DataFrame, payments: DataFrame,
-                                town: str = DEFAULT_TOWN) -> DataFrame:
-    """Municipal slips with their periods and every payment; unpaid slips keep null payment fields.
+def slips_with_payments(slips: DataFrame, periods: DataFrame, payments: DataFrame) -> DataFrame:
+    """Slips named by ``periods`` (``NumDas``, ``PA`` and any more columns) with every payment.
 
-    Paid and unpaid slips are found apart: an outer join could not split a
-    slip that holds a large share of the payments.
+    Unpaid slips keep null payment fields.  Paid and unpaid slips are found
+    apart: an outer join could not split a slip that holds a large share of the
+    payments.
     """
-    periods = municipal_slip_details(details, town).select("PA", "NumDas").distinct()
     heads = runtime.cut_lineage(_distinct_slips(slips).join(periods, "NumDas"), slips.sparkSession, "slips/local")
     pays = payments.select(
         F.col("numero_das").alias("NumDas"),
@@ -63,8 +62,15 @@ def slip_payment_reconciliation(slips: DataFrame, details: DataFrame, payments:
         from_cents("valor_total_das").alias("Vlpago"),
         "numero_daf607")
     unpaid = heads.join(pays.select("NumDas").distinct(), "NumDas", "left_anti")
+    more = [c for c in periods.columns if c not in ("NumDas", "PA")]
     return (pays.join(heads, "NumDas").unionByName(unpaid, allowMissingColumns=True)
-            .select(*SLIP_COLUMNS, "PA", "data_arrecadacao", "codigo_banco", "Vlpago", "numero_daf607"))
+            .select(*more, *SLIP_COLUMNS, "PA", "data_arrecadacao", "codigo_banco", "Vlpago", "numero_daf607"))
+
+
+def slip_payment_reconciliation(slips: DataFrame, details: DataFrame, payments: DataFrame,
+                                town: str = DEFAULT_TOWN) -> DataFrame:
+    """Municipal slips with their periods and every payment; unpaid slips keep null payment fields."""
+    return slips_with_payments(slips, municipal_slip_details(details, town).select("PA", "NumDas").distinct(), payments)
 
 
 def slip_payment_summary(payments: DataFrame) -> DataFrame:
@@ -149,6 +155,26 @@ def payment_delay_profile(payments: DataFrame, slips: DataFrame) -> DataFrame:
                  F.max(late).alias("atraso_max")))
 
 
+def payment_split(payments: DataFrame, details: DataFrame) -> DataFrame:
+    """Every payment split over the towns on its slip in proportion to their lines, summed per town and month.
+
+    ``cod_munic`` is ``''`` for lines of no town, and null for money that can't be
+    split, as its slip has no lines or they add up to nothing.  So all money is
+    in the result.  Payments are summed per slip and month, and lines per slip and
+    town, before they meet.
+    """
+    exact = F.col("Valor").try_cast("decimal(28,6)")
+    lines = details.distinct().groupBy(F.col("NumDas").alias("numero_das"), F.coalesce("cod_munic", F.lit("")).alias("cod_munic"))
+    towns = runtime.cut_lineage(lines.agg(F.coalesce(F.sum(exact), F.lit(0)).alias("part")), details.sparkSession, "slips/towns")
+    whole = towns.groupBy("numero_das").agg(F.sum("part").alias("whole")).filter("whole <> 0")
+    shares = towns.join(whole, "numero_das").select(
+        "numero_das", "cod_munic", (F.col("part").cast("double") / F.col("whole").cast("double")).alias("share"))
+    paid = payments.groupBy("numero_das", F.date_format(compact_date("data_arrecadacao"), "yyyy-MM").alias("mes")).agg(
+        F.coalesce(F.sum(from_cents("valor_total_das")), F.lit(0)).cast("double").alias("valor"))
+    return paid.join(shares, "numero_das", "left").groupBy("cod_munic", "mes").agg(
+        F.count("numero_das").alias("guias"), F.sum(F.col("valor") * F.coalesce("share", F.lit(1.0))).alias("valor"))
+
+
 def promote_periods(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Promote waiting slip detail files to the ready area, one period at a time in one job.
 
@@ -218,3 +244,7 @@ def payment_delay_profile_job(spark: SparkSession, root: str) -> DataFrame:
 
 def slip_balance_check_job(spark: SparkSession, root: str) -> DataFrame:
     return slip_balance_check(runtime.load(spark, root, "das_guia"), runtime.load(spark, root, "das_pagamento"))
+
+
+def payment_split_job(spark: SparkSession, root: str) -> DataFrame:
+    return payment_split(runtime.load(spark, root, "das_pagamento"), runtime.load(spark, root, "das_detalhe"))

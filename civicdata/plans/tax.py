@@ -30,7 +30,7 @@ written first, and the large record tables are joined once, to the written ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicdata import runtime
@@ -118,7 +118,7 @@ def declaration_refiling_history(decl: DataFrame) -> DataFrame:
                  F.max("Pgdasd_Dt_Transmissao").alias("ultima_transmissao")))
 
 
-_VALID_PA = r"^[0-9]{4}(0[1-9]|1[0-2])$"
+VALID_PERIOD = r"^[0-9]{4}(0[1-9]|1[0-2])$"
 
 
 def declaration_gaps(decl: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ def declaration_gaps(decl: DataFrame) -> DataFrame:
     The calendar of each company is generated from its own bounds, so the
     work grows with the number of company-months, not with the data volume.
     """
-    filed = (decl.filter(F.col("PA").rlike(_VALID_PA))
+    filed = (decl.filter(F.col("PA").rlike(VALID_PERIOD))
              .select(company_root("Cnpjmatriz").alias("CNPJ_BASICO"), "PA").distinct())
     bounds = filed.groupBy("CNPJ_BASICO").agg(F.min("PA").alias("lo"), F.max("PA").alias("hi"))
     months = bounds.select(
@@ -145,7 +145,7 @@ def trailing_revenue(decl: DataFrame, months: int = 12) -> DataFrame:
     revenues add nothing, and the declared month itself is left out.  The window
     runs over one row per company and month, whatever the number of refilings.
     """
-    filed = decl.filter(F.col("PA").rlike(_VALID_PA)).select(
+    filed = decl.filter(F.col("PA").rlike(VALID_PERIOD)).select(
         company_root("Cnpjmatriz").alias("CNPJ_BASICO"), "PA", F.col("Pgdasd_ID_Declaracao").alias("id_pgdas"), "Rpa")
     month = F.substring("PA", 1, 4).cast("int") * 12 + F.substring("PA", 5, 2).cast("int")
     before = Window.partitionBy("CNPJ_BASICO").orderBy("month").rangeBetween(-months, -1)
@@ -262,41 +262,58 @@ AUDIT_COLUMNS = ["CNPJ", "id_pgdas", "tipo_ativ", "Valor_Atividade", "ISS", "Ali
                  "Valor_apurado_de_ISS", "PA", "Uf", "Cod_TOM"]
 
 
-def iss_audit(faixa: DataFrame, estab: DataFrame, status: str = "11", town: str = DEFAULT_TOWN) -> DataFrame:
-    """Band-A activities with an ISS status and no destination town, in declarations with an
-    establishment in the town; one row per (CNPJ, PA), the greatest id after filtering."""
+def audit_places(estab: DataFrame, *by: Column) -> DataFrame:
+    """One place per declaration (and group ``by``): the smallest state and town, which is how ties end."""
+    place = F.min(F.struct(F.col("Uf").isNull(), "Uf", "Cod_TOM"))
+    found = estab.groupBy("id_pgdas", *by).agg(place.alias("place"))
+    return found.select(*(c for c in found.columns if c != "place"), "place.Uf", "place.Cod_TOM")
+
+
+def audited_activities(faixa: DataFrame, places: DataFrame, status: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Band-A activities with an ISS status and no destination town, of the declarations in ``places``.
+
+    One row per ``by``, CNPJ and period: the greatest id after filtering.
+    """
     band = (faixa.filter((F.col("registro") == "03110") & (F.col("Cod_TOM") == F.lit(""))
                          & code_equals("ISS", status))
             .select("CNPJ", "id_pgdas", "tipo_ativ", F.col("Valor").alias("Valor_Atividade"), "ISS",
                     F.col("Aliquota_apurada_de_ISS").cast("double").alias("Aliquota_apurada_de_ISS"),
                     "Valor_apurado_de_ISS", "PA"))
-    # The establishment is matched on the declaration id alone, not the CNPJ,
-    # so a branch may take a sibling's town: that is the audit's definition.
-    # Ties end with the smallest state and town, so one place per declaration is enough.
-    place = F.min(F.struct(F.col("Uf").isNull(), "Uf", "Cod_TOM"))
-    places = (estab.filter(code_equals("Cod_TOM", town)).groupBy("id_pgdas").agg(place.alias("place"))
-              .select("id_pgdas", "place.Uf", "place.Cod_TOM"))
     tiebreak = ["tipo_ativ", "Valor_Atividade", "Aliquota_apurada_de_ISS", "Valor_apurado_de_ISS"]
-    return latest_per_key(band.join(_stored(places, "places"), "id_pgdas"), ["CNPJ", "PA"], "id_pgdas",
-                          tiebreak).select(*AUDIT_COLUMNS)
+    return latest_per_key(band.join(_stored(places, "places"), "id_pgdas"), [*by, "CNPJ", "PA"], "id_pgdas",
+                          tiebreak).select(*by, *AUDIT_COLUMNS)
 
 
-def iss_audit_exempt_reduced(faixa: DataFrame, estab: DataFrame, benefit: DataFrame,
-                             town: str = DEFAULT_TOWN) -> DataFrame:
-    """The status-45 audit with reduction (03112) and exemption (03111) amounts per activity.
+def iss_audit(faixa: DataFrame, estab: DataFrame, status: str = "11", town: str = DEFAULT_TOWN) -> DataFrame:
+    """Band-A activities with an ISS status and no destination town, in declarations with an
+    establishment in the town; one row per (CNPJ, PA), the greatest id after filtering.
+
+    The establishment is matched on the declaration id alone, not the CNPJ, so a
+    branch may take a sibling's town: that is the audit's definition.
+    """
+    return audited_activities(faixa, audit_places(estab.filter(code_equals("Cod_TOM", town))), status)
+
+
+def with_benefits(audited: DataFrame, benefit: DataFrame) -> DataFrame:
+    """Add reduction (03112) and exemption (03111) amounts to stored audit rows.
 
     An activity with several of them shows the smallest, nulls last; they are
     looked up for the audited rows only.
     """
     key = ["id_pgdas", "tipo_ativ"]
-    found = _stored(iss_audit(faixa, estab, "45", town), "audited")
-    benefit = benefit.filter(F.col("registro").isin("03111", "03112")).join(found, key, "left_semi")
+    benefit = benefit.filter(F.col("registro").isin("03111", "03112")).join(audited, key, "left_semi")
     reduction = F.struct(F.col("Valor").isNull(), "Valor", F.col("Red").isNull(), "Red")
     amounts = benefit.groupBy(*key).agg(
         F.min(F.when(F.col("registro") == "03112", reduction)).alias("reduction"),
         F.min(F.when(F.col("registro") == "03111", F.col("Valor"))).alias("Valor_Ex"))
-    return found.join(amounts, key, "left").select(
-        *AUDIT_COLUMNS, F.col("reduction.Valor").alias("Valor_Red"), F.col("reduction.Red").alias("Perc_Red"), "Valor_Ex")
+    return audited.join(amounts, key, "left").select(
+        *audited.columns, F.col("reduction.Valor").alias("Valor_Red"), F.col("reduction.Red").alias("Perc_Red"), "Valor_Ex")
+
+
+def iss_audit_exempt_reduced(faixa: DataFrame, estab: DataFrame, benefit: DataFrame,
+                             town: str = DEFAULT_TOWN) -> DataFrame:
+    """The status-45 audit with reduction (03112) and exemption (03111) amounts per activity."""
+    return with_benefits(_stored(iss_audit(faixa, estab, "45", town), "audited"), benefit)
 
 
 def iss_rate_outliers(faixa: DataFrame, estab: DataFrame, limit: float = 1.0) -> DataFrame:

@@ -14,6 +14,7 @@ JOBS = {
     "turnout_by_municipality": elections.turnout_by_municipality_job,
     "section_vote_consistency": elections.section_vote_consistency_job,
     "candidate_section_share": elections.candidate_section_share_job,
+    "runoff_vote_gain": elections.runoff_gain_job,
     "registry_check_digit_validation": registry.registry_check_digit_validation_job,
     "registry_active_by_municipality_activity": registry.registry_active_by_municipality_activity_job,
     "registry_openings_by_month": registry.registry_openings_by_month_job,

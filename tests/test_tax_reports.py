@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from civicdata.plans import integrity, reference_sql, slips, tax
+from civicdata.plans import follow_up, integrity, profile, reference_sql, slips, tax, towns
 from tests.oracle import assert_same_rows
 
 JOBS = {
@@ -30,6 +30,12 @@ JOBS = {
     "municipal_trailing_revenue": tax.municipal_trailing_revenue_job,
     "establishment_town_stays": tax.establishment_town_stays_job,
     "tax_lake_integrity": integrity.tax_lake_integrity_job,
+    "municipal_collection_gap": follow_up.collection_gap_job,
+    "refiling_tax_changes": follow_up.refiling_changes_job,
+    "establishment_filing_status": follow_up.filing_status_job,
+    "landed_column_profile": profile.landed_columns_job,
+    "municipal_reports": towns.municipal_reports_job,
+    "municipal_payment_split": slips.payment_split_job,
     "municipal_slip_details": slips.municipal_slip_details_job,
     "municipal_slips": slips.municipal_slips_job,
     "slip_payment_reconciliation": slips.slip_payment_reconciliation_job,
