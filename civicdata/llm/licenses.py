@@ -1,6 +1,6 @@
 """Licence scan with a positional index of rare template words.
 
-Known licence notices are templates.  The corpus tells how rare each of their
+Known licence notices are templates, given as data.  The corpus tells how rare each of their
 words is, and every template is indexed by its rarest ones.  A text is looked
 up by every indexed word it holds: each occurrence proposes where a template
 would begin, and places proposed by several words at their right distances are
@@ -13,12 +13,15 @@ All of it runs in Spark's own expressions.
 
 from __future__ import annotations
 
+import json
 import math
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicdata.llm.words import lower_ascii, words_of
+from civicdata.llm.words import LOWER, UPPER, lower_ascii, words_of
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -29,8 +32,8 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Licence notices: label, mandatory key phrase, words of the notice.
-TEMPLATES = [
+# Licence notices: label, mandatory key phrase, text of the notice.
+NOTICES = [
     ("mit", "permission is hereby granted free of charge",
      "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
      "documentation files"),
@@ -52,36 +55,66 @@ TEMPLATES = [
 ]
 
 
-def strings(values) -> Column:
-    return F.array(*[F.lit(v) for v in values]).cast("array<string>")
+PLACES = "struct<template: int, at: int>"
+TEMPLATE = "struct<label: string, words: array<string>, key: array<string>, key_at: int, rare: array<struct<word: string, at: int>>>"
 
 
-def rarity(spark: SparkSession, words: DataFrame) -> dict[str, float]:
-    """Inverse document frequency of every template word over all texts (as many numbers as the templates have words)."""
-    vocabulary = sorted({w for _, _, text in TEMPLATES for w in text.split()})
+def constant(value: object, kind: str) -> Column:
+    """A nested constant.  It is one value in the query's plan, however many notices it holds."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def strings(values: Sequence[str]) -> Column:
+    return constant(list(values), "array<string>")
+
+
+def split_words(text: str) -> list[str]:
+    """The words of a notice, as they are taken from the texts."""
+    return re.findall(WORD, text.translate(str.maketrans(UPPER, LOWER)))
+
+
+def read_notices(spark: SparkSession, path: str) -> list[tuple[str, str, str]]:
+    """Notices from a Parquet table with the columns ``label``, ``key_phrase`` and ``text``."""
+    rows = spark.read.parquet(path).select("label", "key_phrase", "text").distinct()
+    return sorted(map(tuple, rows.collect()))
+
+
+def rarity(words: DataFrame, vocabulary: Sequence[str]) -> dict[str, float]:
+    """Inverse document frequency over all texts of every word in ``vocabulary``."""
     row = words.select(F.explode(F.array_intersect(strings(vocabulary), "words")).alias("word")).groupBy("word").count()
     found, total = {r["word"]: r["count"] for r in row.collect()}, words.count()
     return {w: math.log((1 + total) / (1 + found.get(w, 0))) for w in vocabulary}
 
 
-def stands_at(start: Column, phrase: list[str]) -> Column:
-    return F.coalesce(F.reduce(
-        F.array(*[F.get("words", start + i) == F.lit(w) for i, w in enumerate(phrase)]), F.lit(True),
-        lambda a, b: a & b), F.lit(False))
+def index_notices(notices: Sequence[tuple[str, str, str]], idf: dict[str, float],
+                  words_each: int) -> tuple[list[dict], dict[str, list[dict]]]:
+    """The templates, and where each of their rarest words stands: ``word -> (template, position)``."""
+    templates, postings = [], {}
+    for number, (label, key, text) in enumerate(notices):
+        words, key = split_words(text), split_words(key)
+        key_at = next((i for i in range(len(words)) if words[i:i + len(key)] == key), None)
+        if not key or key_at is None:
+            raise ValueError(f"the notice of {label!r} does not hold its key phrase")
+        rare = sorted(set(words), key=lambda w: (-idf[w], w))[:words_each]
+        places = [{"word": w, "at": at} for at, w in enumerate(words) if w in rare]
+        for place in places:
+            postings.setdefault(place["word"], []).append({"template": number, "at": place["at"]})
+        templates.append({"label": label, "words": words, "key": key, "key_at": key_at, "rare": places})
+    return templates, postings
 
 
-def index_templates(idf: dict[str, float], words_each: int) -> list[tuple[str, int, int]]:
-    """Postings ``(word, template, position)`` of each template's rarest words."""
-    postings = []
-    for number, (_, _, text) in enumerate(TEMPLATES):
-        words = text.split()
-        rare = sorted(set(words), key=lambda w: (-idf[w], w))[:words_each]
-        postings += [(w, number, at) for at, w in enumerate(words) if w in rare]
-    return postings
+def in_place(start: Column, expected: Column) -> Column:
+    """How many of the ``expected`` words stand in a row from ``start`` on."""
+    return F.size(F.filter(expected, lambda w, i: F.coalesce(F.get("words", start + i) == w, F.lit(False))))
+
+
+def stands_at(start: Column, phrase: list[str]) -> Column:
+    return in_place(start, strings(phrase)) == len(phrase)
 
 
 def scan_licenses(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  words_each: int = 4, min_votes: int = 2, min_share: float = 0.8) -> DataFrame:
+                  notices: Sequence[tuple[str, str, str]] = tuple(NOTICES), words_each: int = 4, min_votes: int = 2,
+                  min_share: float = 0.8) -> DataFrame:
     """Licences named in every text.
 
     ``n_words``; ``n_base``, ``first_word`` and ``last_word``: number of places
@@ -90,15 +123,17 @@ def scan_licenses(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     ``score``, the best share of a notice's words in place (1 for a phrase, 0 if
     nothing is found).
 
-    A notice needs ``min_votes`` of its ``words_each`` rarest words at their
-    distances, ``min_share`` of all its words in place, and its key phrase.
+    ``notices`` lists label, key phrase and text of each known notice (see
+    :func:`read_notices`).  One is found where ``min_votes`` of its ``words_each``
+    rarest words stand at their distances, ``min_share`` of all its words are in
+    place, and its key phrase is there in full.
     Null and empty texts have no words and no labels.
     """
     words = docs.select(F.col(id_col).alias("id"), words_of(lower_ascii(F.col(text_col)), WORD).alias("words"))
-    idf = rarity(spark, words)
-    postings = index_templates(idf, words_each)
+    idf = rarity(words, sorted({w for _, _, text in notices for w in split_words(text)}))
+    templates, postings = index_notices(notices, idf, words_each)
     phrases = [(p.split(), label) for p, label in PHRASES.items()]
-    noted = sorted({*(w for w, _, _ in postings), *(max(p, key=lambda w: idf.get(w, 0)) for p, _ in phrases)})
+    noted = sorted({*postings, *(max(p, key=lambda w: idf.get(w, 0)) for p, _ in phrases)})
 
     # Most texts hold no such word and are done here.
     places = F.filter(F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("at"))),
@@ -112,32 +147,23 @@ def scan_licenses(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
         return F.transform(starts, lambda x: F.struct((x["at"] - before).alias("at"), F.lit(label).alias("label")))
 
     found = found.withColumn("base", F.array_sort(F.flatten(F.array(*[phrase_places(*p) for p in phrases]))))
-    index = F.array(*[F.struct(F.lit(w).alias("word"), F.lit(t).alias("template"), F.lit(at).alias("at"))
-                      for w, t, at in postings])
-    proposed = F.flatten(F.transform(
-        "places", lambda x: F.transform(F.filter(index, lambda e: e["word"] == x["word"]), lambda e: F.struct(
-            e["template"].alias("template"), (x["at"] - e["at"]).alias("start")))))
-    found = found.withColumn("proposed", F.array_distinct(proposed))
-
-    def in_place(start: Column, text: list[str]) -> Column:
-        return F.size(F.filter(F.array(*[F.get("words", start + i) == F.lit(w) for i, w in enumerate(text)]),
-                               lambda hit: F.coalesce(hit, F.lit(False))))
-
-    def verified(number: int) -> Column:
-        label, key, text = TEMPLATES[number]
-        text, key = text.split(), key.split()
-        key_at = next(i for i in range(len(text)) if text[i:i + len(key)] == key)
-        rare = [(w, at) for w, t, at in postings if t == number]
-        votes = lambda start: F.size(F.filter(
-            F.array(*[F.get("words", start + at) == F.lit(w) for w, at in rare]), lambda hit: F.coalesce(hit, F.lit(False))))
-        starts = F.filter("proposed", lambda c: (c["template"] == number) & (votes(c["start"]) >= min_votes)
-                          & stands_at(c["start"] + key_at, key))
-        return F.filter(F.transform(starts, lambda c: F.struct(
-            F.lit(label).alias("label"), (in_place(c["start"], text) / len(text)).alias("share"))),
-            lambda c: c["share"] >= min_share)
-
-    found = found.withColumn("notices", F.when(F.size("proposed") > 0, F.flatten(
-        F.array(*[verified(number) for number in range(len(TEMPLATES))]))))
+    index, known = constant(postings, f"map<string, array<{PLACES}>>"), constant(templates, f"array<{TEMPLATE}>")
+    proposed = F.flatten(F.transform("places", lambda x: F.transform(
+        F.coalesce(F.try_element_at(index, x["word"]), F.array().cast(f"array<{PLACES}>")),
+        lambda e: F.struct(F.get(known, e["template"]).alias("notice"), (x["at"] - e["at"]).alias("start")))))
+
+    def verified(c: Column) -> Column:
+        notice, start = c["notice"], c["start"]
+        votes = F.size(F.filter(notice["rare"], lambda e: F.coalesce(
+            F.get("words", start + e["at"]) == e["word"], F.lit(False))))
+        return (votes >= min_votes) & (in_place(start + notice["key_at"], notice["key"]) == F.size(notice["key"]))
+
+    def rated(c: Column) -> Column:
+        share = in_place(c["start"], c["notice"]["words"]) / F.size(c["notice"]["words"])
+        return F.struct(c["notice"]["label"].alias("label"), share.alias("share"))
+
+    found = found.withColumn("notices", F.filter(
+        F.transform(F.filter(proposed, verified), rated), lambda c: c["share"] >= min_share))
     listed = lambda labels: F.coalesce(F.array_join(F.array_sort(F.array_distinct(labels)), ","), F.lit(""))
     none = F.array().cast("array<string>")
     base, extra = F.coalesce("base.label", none), F.coalesce("notices.label", none)
