@@ -16,9 +16,9 @@ import datetime as dt
 import inspect
 import sys
 
-from civicdata.plans import cinema, elections, integrity, refresh, registry, slips, tax
+from civicdata.plans import cinema, elections, follow_up, integrity, profile, refresh, registry, slips, tax, towns
 
-MODULES = (tax, slips, integrity, cinema, elections, registry, refresh)
+MODULES = (tax, follow_up, towns, slips, integrity, cinema, elections, registry, profile, refresh)
 
 
 def jobs() -> dict:
