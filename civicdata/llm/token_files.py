@@ -55,7 +55,7 @@ SPACE_AFTER_SPACE = f"[{SPACES}] "
 # Line ends that stand alone between other characters are tokens of their own; these are the others.
 LINE_END_NEAR_SPACE = rf"(?:^|[{SPACES}])\n|\n(?:$|[{SPACES}])"
 # A word of plain letters and the space before it, with punctuation behind: the tokenizer always splits the two.
-LETTERS_AND_MARKS = r'^(?P<word> [A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[.,;:!?)\]"]*)$'
+LETTERS_AND_MARKS = r"^(?P<word> [A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-/:-@\[-`{-~]*)$"
 WORDS_A_LINE = 64
 STORE = ("shard long, doc_ids array<long>, doc_symbols binary, doc_tokens binary, rules binary, lengths binary, "
          "symbols binary, first_rule long, tokens long")
@@ -138,17 +138,18 @@ class ChunkTokenizer:
         return pc.binary_join_element_wise(before, chunks, ""), borders
 
 
-def sort_pairs(left: np.ndarray, right: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order of the pairs and the sorted pairs, each as ``left << 32 | right``."""
+def sort_pairs(left: np.ndarray, right: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Order of the pairs, the sorted pairs as ``left << bits | right``, and ``bits``."""
     bits, places = size.bit_length(), len(left).bit_length()
-    pairs = left << 32 | right
     if 2 * bits + places > 63:
+        pairs = left.astype(np.int64) << 32 | right
         order = np.argsort(pairs)
-        return order, pairs[order]
+        return order, pairs[order], 32
     # Sorting numbers that end in their place is several times faster than sorting places by number.
-    packed = np.sort((left << bits | right) << places | np.arange(len(left)))
-    order = packed & ((1 << places) - 1)
-    return order, pairs[order]
+    packed = (left.astype(np.int64) << bits | right) << places
+    packed |= np.arange(len(left))
+    packed.sort()
+    return packed & ((1 << places) - 1), packed >> places, bits
 
 
 def compress(symbols: np.ndarray, ends: np.ndarray, first_rule: int, min_count: int,
@@ -163,39 +164,48 @@ def compress(symbols: np.ndarray, ends: np.ndarray, first_rule: int, min_count:
     A pair that is rare stays rare, so later rounds count only pairs that were
     frequent and pairs with a new symbol.
     """
-    place, rules, size = np.arange(len(symbols)), [np.empty((0, 2), np.int64)], first_rule
-    symbols = symbols.astype(np.int64)
+    place, rules, size = np.arange(len(symbols), dtype=np.int32), [np.empty((0, 2), np.int64)], first_rule
+    symbols = symbols.astype(np.int32)
     counted = ~ends
     for _ in count_up() if max_rounds is None else range(max_rounds):
         begin = np.flatnonzero(counted[:-1])
         if not len(begin):
             break
-        order, ranked = sort_pairs(symbols[begin], symbols[begin + 1], size)
-        order = begin[order]
+        order, ranked, bits = sort_pairs(symbols[begin], symbols[begin + 1], size)
         starts = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1])[:len(ranked)])
         counts = np.diff(np.append(starts, len(ranked)))
         often = counts >= min_count
         if not often.any():
             break
-        count, rule = np.zeros((2, len(symbols) - 1), np.int64)
-        count[order] = np.repeat(np.where(often, counts, 0), counts)
-        rule[order] = np.repeat(np.cumsum(often) - 1, counts)
+        pairs, counts_often = ranked[starts[often]], counts[often]
+        # From here on only the places of frequent pairs matter, from left to right.
+        rule = np.full(len(begin), -1, np.int32)
+        rule[order[np.repeat(often, counts)]] = np.repeat(np.arange(len(pairs), dtype=np.int32), counts_often)
+        frequent = np.flatnonzero(rule >= 0)
+        row, rule = begin[frequent], rule[frequent]
+        count = counts_often[rule]
         # A pair wins against its neighbours if it is more frequent; equal ones are taken alternately from the left.
-        padded = np.concatenate(([0], count, [0]))
-        row = np.flatnonzero((count > 0) & (count >= padded[:-2]) & (count >= padded[2:]))
-        begins = np.append(True, np.diff(row) > 1)
-        head = np.maximum.accumulate(np.where(begins, row, 0))
-        chosen = row[(row - head) % 2 == 0]
-        used = np.unique(rule[chosen])
-        heads = ranked[starts][often][used]
-        rules.append(np.stack([heads >> 32, heads & 0xFFFFFFFF], axis=1))
-        symbols[chosen] = size + np.searchsorted(used, rule[chosen])
-        size += len(used)
+        beside = np.diff(row) == 1
+        wins = np.ones(len(row), bool)
+        wins[1:] &= ~beside | (count[1:] >= count[:-1])
+        wins[:-1] &= ~beside | (count[:-1] >= count[1:])
+        winner, rule = row[wins], rule[wins]
+        begins = np.append(True, np.diff(winner) > 1)
+        head = np.maximum.accumulate(np.where(begins, winner, 0))
+        taken = (winner - head) % 2 == 0
+        chosen, rule = winner[taken], rule[taken]
+        is_used = np.zeros(len(pairs), bool)
+        is_used[rule] = True
+        heads = pairs[is_used]
+        rules.append(np.stack([heads >> bits, heads & ((1 << bits) - 1)], axis=1))
+        symbols[chosen] = size + (np.cumsum(is_used) - 1)[rule]
+        size += len(heads)
         kept = np.ones(len(symbols), bool)
         kept[chosen + 1] = False
         ends = ends.copy()
         ends[chosen] = ends[chosen + 1]
-        counted = np.append(count > 0, False)
+        counted = np.zeros(len(symbols), bool)
+        counted[row] = True
         counted[chosen] = True
         # The symbol before a new one may itself be the head of a replaced pair.
         before = chosen[chosen > 0] - 1
