@@ -54,8 +54,8 @@ SPACES = r"\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\
 SPACE_AFTER_SPACE = f"[{SPACES}] "
 # Line ends that stand alone between other characters are tokens of their own; these are the others.
 LINE_END_NEAR_SPACE = rf"(?:^|[{SPACES}])\n|\n(?:$|[{SPACES}])"
-# A word of plain letters and the space before it, with punctuation behind: the tokenizer always splits the two.
-LETTERS_AND_MARKS = r"^(?P<word> [A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-/:-@\[-`{-~]*)$"
+# A word of plain letters and the space before it, if any, with punctuation behind: the tokenizer always splits the two.
+LETTERS_AND_MARKS = r"^(?P<word> ?[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-/:-@\[-`{-~]*)$"
 WORDS_A_LINE = 64
 STORE = ("shard long, doc_ids array<long>, doc_symbols binary, doc_tokens binary, rules binary, lengths binary, "
          "symbols binary, first_rule long, tokens long")
@@ -82,14 +82,21 @@ class ChunkTokenizer:
         self.words, self.chunks = ChunkIds(self.encode_words), ChunkIds(self.encode_chunks)
 
     def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Encode words by the line, one call for many; each begins with a space, so they split at the same places."""
-        texts = words.to_pylist()
+        """Encode words by the line, one call for many.
+
+        Each begins with a space, or follows a line end that is left out again, so all split at the same places.
+        """
+        spaced = pc.starts_with(words, " ")
+        texts = pc.if_else(spaced, words, pc.binary_join_element_wise("\n", words, "")).to_pylist()
         ids, _ = library_ids(self.library, ["".join(texts[i: i + WORDS_A_LINE]) for i in range(0, len(texts), WORDS_A_LINE)])
-        reach, ends = np.cumsum(self.width[ids]), np.cumsum(pc.binary_length(words).to_numpy(zero_copy_only=False))
+        added = ~spaced.to_numpy(zero_copy_only=False)
+        reach = np.cumsum(self.width[ids])
+        ends = np.cumsum(pc.binary_length(words).to_numpy(zero_copy_only=False) + added)
         last = np.searchsorted(reach, ends)
-        if not np.array_equal(reach[last], ends):
-            raise ValueError("the tokenizer joins words across spaces")
-        return ids, np.diff(last, prepend=-1)
+        first = np.append(0, last[:-1] + 1)[:len(last)]
+        if not (np.array_equal(reach[last], ends) and (self.width[ids[first[added]]] == 1).all()):
+            raise ValueError("the tokenizer joins words across white space")
+        return np.delete(ids, first[added]), last - first + 1 - added
 
     def encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return split_marks(chunks, LETTERS_AND_MARKS, lambda words: words, self.words,
@@ -224,16 +231,25 @@ def rule_lengths(rules: np.ndarray, first_rule: int) -> np.ndarray:
     return lengths
 
 
-def expand(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarray:
-    """The tokens that ``symbols`` stand for; any slice of a store's symbols can be expanded by itself."""
-    symbols = symbols.astype(np.int64)
-    while (compound := symbols >= first_rule).any():
-        begins = np.cumsum(compound + 1) - (compound + 1)
-        longer = np.empty(len(symbols) + int(compound.sum()), np.int64)
-        longer[begins[~compound]] = symbols[~compound]
-        longer[begins[compound]], longer[begins[compound] + 1] = rules[symbols[compound] - first_rule].T
-        symbols = longer
-    return symbols.astype(np.uint32)
+def expand(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_rule: int) -> np.ndarray:
+    """The tokens that ``symbols`` stand for; any slice of a store's symbols can be expanded by itself.
+
+    ``lengths`` tell where the tokens of every symbol begin, so each rule is followed only where it occurs.
+    """
+    spans = np.ones(len(symbols), np.int64)
+    compound = symbols >= first_rule
+    spans[compound] = lengths[symbols[compound] - first_rule]
+    at = np.cumsum(spans) - spans
+    tokens = np.empty(int(spans.sum()), np.uint32)
+    left, right = rules.T
+    left_spans = np.ones(len(rules), np.int64)
+    left_spans[left >= first_rule] = lengths[left[left >= first_rule] - first_rule]
+    while len(symbols):
+        compound = symbols >= first_rule
+        tokens[at[~compound]] = symbols[~compound]
+        at, rule = at[compound], symbols[compound] - first_rule
+        symbols, at = np.concatenate([left[rule], right[rule]]), np.concatenate([at, at + left_spans[rule]])
+    return tokens
 
 
 def pack_shard(shard: int, doc_ids: list, tokens: list[np.ndarray], first_rule: int, min_count: int,
@@ -293,8 +309,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
             for row in frame.itertuples():
                 values = lambda raw: np.frombuffer(raw, "<u4").astype(np.int64)
                 rules = values(row.rules).reshape(-1, 2)
-                stream = expand(values(row.symbols), rules, row.first_rule).astype("<u4").tobytes()
-                lengths = values(row.doc_tokens)
+                stream = expand(values(row.symbols), rules, values(row.lengths), row.first_rule)
+                stream, lengths = stream.astype("<u4").tobytes(), values(row.doc_tokens)
                 starts = np.cumsum(lengths) - lengths
                 yield pd.DataFrame({
                     "doc_id": pd.array(row.doc_ids, "Int64"), "start": row.start + starts, "n_tokens": lengths,
@@ -311,5 +327,5 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     starts = shards.select("shard", "task", within.alias("within")).join(tasks, "task").select(
         "shard", (F.col("before") + F.col("within")).alias("start"))
     starts = runtime.cut_lineage(starts, spark, "tokens/starts")
-    return store.drop("lengths", "doc_symbols").join(starts, "shard").mapInPandas(
+    return store.drop("doc_symbols").join(starts, "shard").mapInPandas(
         unpack, "doc_id long, start long, n_tokens long, tokens binary")

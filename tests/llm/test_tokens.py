@@ -58,7 +58,11 @@ def test_piece_columns(spark):
 
 
 def test_chunks_equal_whole_texts(chunks):
-    texts = ODD + scramble(2)
+    rng = random.Random(4)
+    # Made-up words between marks, so that lines begin with words and words end in any marks.
+    marked = ["".join(rng.choice(["Word", "été", "s", "ll", " ", " ", "\n", "'", "$$$", ".</b>", "x_y"])
+                      for _ in range(rng.randint(1, 40))) for _ in range(3000)]
+    texts = ODD + scramble(2) + marked + ["One\nTwo, three's end' and'\nso (it) is%%%\nÉnd.", "\nÉté\n\nDe ss"]
     assert [x.tolist() for x in chunks[0].encode(texts)] == [
         e.ids for e in chunks[1].encode_batch(texts, add_special_tokens=False)]
 
@@ -69,8 +73,8 @@ def test_grammar_round_trip(values, min_count):
     stream = np.array(values, np.int64)
     ends = stream == 0
     symbols, place, rules = compress(stream, ends, 10, min_count, 8)
-    assert expand(symbols, rules, 10).tolist() == values
     lengths = rule_lengths(rules, 10)
+    assert expand(symbols, rules, lengths, 10).tolist() == values
     assert sum(int(lengths[s - 10]) if s >= 10 else 1 for s in symbols.tolist()) == len(values)
     # Documents begin at a symbol, so each can be expanded by itself.
     for border in np.flatnonzero(ends)[:-1] + 1:
@@ -82,7 +86,7 @@ def test_grammar_leaves_no_frequent_pair():
     stream = np.concatenate([np.append(part, 0) for part in [rng.integers(1, 5000, 4000)] * 20
                              + [rng.integers(1, 40, 900) for _ in range(30)]])
     symbols, place, rules = compress(stream, stream == 0, 5000, 16)
-    assert np.array_equal(expand(symbols, rules, 5000), stream)
+    assert np.array_equal(expand(symbols, rules, rule_lengths(rules, 5000), 5000), stream)
     last = np.append(place[1:], len(stream)) - 1
     pairs = np.stack([symbols[:-1], symbols[1:]])[:, stream[last[:-1]] != 0]
     assert np.unique(pairs, axis=1, return_counts=True)[1].max() < 16
