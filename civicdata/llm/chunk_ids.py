@@ -59,9 +59,11 @@ class ChunkIds:
         coded = chunks.dictionary_encode()
         if len(self.known) > REMEMBERED_CHUNKS:
             self.forget()
-        found = pc.index_in(coded.dictionary, value_set=self.known)
-        new = coded.dictionary.filter(found.is_null())
-        place = found.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+        # A batch has fewer distinct chunks than all batches before it, so these are looked up among its own.
+        found = pc.index_in(self.known, value_set=coded.dictionary)
+        place = np.full(len(coded.dictionary), -1, np.int64)
+        place[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid().to_numpy(zero_copy_only=False))
+        new = coded.dictionary.filter(pa.array(place < 0))
         if len(new):
             place[place < 0] = len(self.known) + np.arange(len(new))
             ids, counts = self.encode(new)
