@@ -1,7 +1,7 @@
 """Quality rules: counts per text and divergence from the text's language.
 
 Every text is described by two histograms: its characters by class and its
-share of the language's commonest short words.  Both are compared with the
+share of the language's commonest words.  Both are compared with the
 language's own histograms over the whole corpus by Jensen-Shannon distance
 (0 the same, 1 nothing in common).  Shouted text, symbol noise, tables and
 word salad all move away from their language.  Short texts scatter by chance,
@@ -23,8 +23,6 @@ WINDOW_WORDS = 3
 OUTSIDE = {"upper": r"[^\p{Lu}]+", "letters": r"[^\p{L}]+", "digits": r"[^\p{N}]+",
            "symbols": r"[^#*$%&|<>]+"}
 CLASSES = ["upper", "lower", "digits", "symbols"]  # all other characters are punctuation
-# Words of up to five characters, among which are the commonest ones of a language.
-SHORT_WORD = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D]{1,5}(?![^\x20\x09-\x0D])"
 
 
 def char_count(text: Column, outside: str) -> Column:
@@ -51,17 +49,13 @@ def repeated_words(windows: str) -> Column:
     return covered["n"]
 
 
-def short_words(text: Column) -> Column:
-    return words_of(text, SHORT_WORD)
-
-
 def text_counts(docs: DataFrame, text_col: str, *kept: Column) -> DataFrame:
     """Counts of every text beside the ``kept`` columns: words, symbols, repeats and character classes."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     df = docs.select(*kept, text.alias("text")).withColumn("words", words_of(F.col("text")))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     df = df.withColumns({
-        "n_words": F.size("words").cast("long"), "lines": lines, "short": short_words(F.col("text")),
+        "n_words": F.size("words").cast("long"), "lines": lines,
         "word_chars": F.length(F.regexp_replace("text", WHITE_SPACE, "")).cast("long"),
         **{name: char_count(F.col("text"), outside).cast("long") for name, outside in OUTSIDE.items()}})
     window = F.transform("words", lambda w, i: F.pmod(
@@ -73,13 +67,13 @@ def text_counts(docs: DataFrame, text_col: str, *kept: Column) -> DataFrame:
         "lower": F.col("letters") - F.col("upper"),
         "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
         "n_repeat_words": repeated_words("windows").cast("long"),
-    }).drop("text", "lines", "windows", "words", "letters")
+    }).drop("text", "lines", "windows", "letters")
 
 
 def common_words(spark: SparkSession, docs: DataFrame, text_col: str, lang_col: str, n: int) -> DataFrame:
-    """``(lang, common, shares)``: each language's ``n`` commonest short words and their shares among short words."""
+    """``(lang, common, shares)``: each language's ``n`` commonest words and their shares of all its words."""
     counts = runtime.cut_lineage(
-        docs.select(F.coalesce(lang_col, F.lit("")).alias("lang"), F.explode(short_words(F.col(text_col))).alias("word"))
+        docs.select(F.coalesce(lang_col, F.lit("")).alias("lang"), F.explode(words_of(F.col(text_col))).alias("word"))
         .groupBy("lang", "word").agg(F.count("*").alias("n")), spark, "quality/words")
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
@@ -106,7 +100,7 @@ def js_distance(p: Column, q: Column) -> Column:
 
 def quality_rules(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   lang_col: str = "lang", min_words: int = 50, max_repeat_percent: int = 50,
-                  common: int = 12, max_char_distance: float = 0.28, max_word_distance: float = 0.5,
+                  common: int = 24, max_char_distance: float = 0.28, max_word_distance: float = 0.5,
                   min_words_for_common: int = 100) -> DataFrame:
     """One row per document: its counts, ``base_failed``, both distances and ``kept``.
 
@@ -118,19 +112,19 @@ def quality_rules(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
 
     A null text has no words and fails.  Every language has its own histograms,
     however rare it is, and texts without a language are compared among
-    themselves.  Where a language has no short words, ``word_distance`` is null.
+    themselves.  Where a language has no words, ``word_distance`` is null.
     An empty table gives an empty result.
     """
     languages = common_words(spark, docs, text_col, lang_col, common)
     counted = text_counts(docs, text_col, F.col(id_col).alias("id"), F.coalesce(lang_col, F.lit("")).alias("lang"))
     found = F.transform("common", lambda word: (
-        (F.size("short") - F.size(F.array_remove("short", word))) / F.greatest(F.size("short"), F.lit(1))))
+        (F.size("words") - F.size(F.array_remove("words", word))) / F.greatest(F.size("words"), F.lit(1))))
     rows = runtime.cut_lineage(
         counted.join(languages, "lang", "left")
         .withColumn("word_distance", F.when(
             (F.col("n_words") >= min_words_for_common) & F.col("common").isNotNull(),
             js_distance(with_rest(found), with_rest(F.col("shares")))))
-        .drop("short", "common", "shares"), spark, "quality/rows")
+        .drop("words", "common", "shares"), spark, "quality/rows")
     sums = runtime.cut_lineage(
         rows.groupBy("lang").agg(*[F.sum(c).cast("double").alias(f"all_{c}") for c in [*CLASSES, "word_chars"]]),
         spark, "quality/classes")

@@ -64,6 +64,19 @@ def test_rare_languages_are_judged_like_common_ones(spark):
         assert all(r["char_distance"] is not None for r in found.values())
 
 
+def test_common_words_may_be_long(spark):
+    """Made-up texts of a language whose common words are long; the last one holds none of them."""
+    rng = random.Random(7)
+    common = ["niiden", "kanssa", "ennenkuin", "sittenkin", "tämänkin", "jokaisen"]
+    text = lambda share: " ".join(
+        rng.choice(common) if rng.random() < share else "".join(rng.choices("aeiknstu", k=8)) for _ in range(150))
+    docs = spark.createDataFrame([(i, text(0.7 if i < 30 else 0), "fi") for i in range(31)],
+                                 "doc_id long, text string, lang string")
+    found = {r["doc_id"]: r for r in quality_rules(spark, docs).collect()}
+    assert [found[i]["kept"] for i in range(31)] == [True] * 30 + [False]
+    assert found[30]["word_distance"] > 0.5 > max(found[i]["word_distance"] for i in range(30))
+
+
 def test_licenses(spark):
     phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
     texts = [None, "", "Released under the MIT License.", "Licensed under the Apache License, Version 2.0.",
