@@ -170,6 +170,25 @@ def test_extract_archives_streams_members_to_files(spark, scratch_dir):
     assert [tuple(r) for r in df.select("A", "B").collect()] == [("5", "6")]
 
 
+def test_archives_of_any_size_are_read_in_place(spark, scratch_dir):
+    """Made-up archive behind a gap of over 2 GiB, which takes no room on disk."""
+    path = f"{scratch_dir}/z/grande 1.zip"
+    os.makedirs(os.path.dirname(path))
+    with open(path, "wb") as f:
+        f.truncate((1 << 31) + 1000)
+    with zipfile.ZipFile(path, "a") as zf:
+        for i in range(3):
+            zf.writestr(f"d/{i}.csv", f"A\n{i}\n")
+    entries = archives.list_entries(spark, f"{scratch_dir}/z")
+    assert sorted((r["entry"], r["file_name"], r["size"]) for r in entries.collect()) == [
+        (f"d/{i}.csv", f"{i}.csv", 4) for i in range(3)]
+    chosen = entries.filter("file_name <> '1.csv'")
+    assert sorted(map(tuple, archives.extract_entries(spark, chosen, f"{scratch_dir}/landed").collect())) == [
+        ("0.csv", 4), ("2.csv", 4)]
+    assert sorted(r["A"] for r in delimited.read_delimited(spark, f"{scratch_dir}/landed").collect()) == ["0", "2"]
+    assert archives.read_archives(spark, f"{scratch_dir}/z").count() == 3
+
+
 def test_type_inference_on_request(spark, scratch_dir):
     _write(f"{scratch_dir}/t.csv", "n;x;d\n1;2.5;abc\n2;3.0;\n")
     df = delimited.read_delimited(spark, scratch_dir, infer=True)
