@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicdata import runtime
-from civicdata.llm.words import WHITE_SPACE, words_of
+from civicdata.llm.words import words_of
 
 WINDOW_WORDS = 3
 # Regular expressions of what does not belong to each kind of character.
@@ -29,17 +29,21 @@ def char_count(text: Column, outside: str) -> Column:
     return F.length(F.regexp_replace(text, outside, ""))
 
 
+def same_window_hash(a: Column, b: Column) -> Column:
+    return a.bitwiseXOR(b).bitwiseAND(F.col("hash_bits")) == 0
+
+
 def repeated_words(windows: str) -> Column:
     """Words covered by windows of words that occur more than once in ``words``.
 
-    ``windows`` names a sorted array of ``hash * n_words + start``: equal windows
-    stand side by side, and their words are compared as well.
+    ``windows`` names a sorted array of numbers whose ``hash_bits`` are a window's
+    hash and whose other bits are its start: equal windows stand side by side, and
+    their words are compared as well.
     """
-    start = lambda w: (w % F.col("n_words")).cast("int")
+    start = lambda w: w.bitwiseAND(F.bitwise_not("hash_bits")).cast("int")
     same_word = lambda a, b, i: F.get("words", start(a) + i) == F.get("words", start(b) + i)
     same = lambda a, b: F.coalesce(
-        ((a - a % F.col("n_words")) == (b - b % F.col("n_words")))
-        & same_word(a, b, 0) & same_word(a, b, 1) & same_word(a, b, 2), F.lit(False))
+        same_window_hash(a, b) & same_word(a, b, 0) & same_word(a, b, 1) & same_word(a, b, 2), F.lit(False))
     repeated = F.filter(windows, lambda w, i: same(w, F.get(windows, i - 1)) | same(w, F.get(windows, i + 1)))
     covered = F.aggregate(
         F.sort_array(F.transform(repeated, start)), F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")),
@@ -54,20 +58,27 @@ def text_counts(docs: DataFrame, text_col: str, *kept: Column) -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
     df = docs.select(*kept, text.alias("text")).withColumn("words", words_of(F.col("text")))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    df = df.withColumns({"n_words": F.size("words").cast("long"), "lines": lines, "joined": F.array_join("words", "")})
+    # Most characters are plain small letters, so only the others are sorted into classes.
+    df = df.withColumn("others", F.regexp_replace("joined", "[a-z]+", ""))
     df = df.withColumns({
-        "n_words": F.size("words").cast("long"), "lines": lines,
-        "word_chars": F.length(F.regexp_replace("text", WHITE_SPACE, "")).cast("long"),
-        **{name: char_count(F.col("text"), outside).cast("long") for name, outside in OUTSIDE.items()}})
-    window = F.transform("words", lambda w, i: F.pmod(
-        F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)),
-        F.expr(f"{1 << 62} div n_words")) * F.col("n_words") + i)
-    df = df.withColumn("windows", F.sort_array(
-        F.slice(window, 1, F.greatest(F.size("words") - (WINDOW_WORDS - 1), F.lit(0)))))
+        "word_chars": F.length("joined").cast("long"),
+        **{name: char_count(F.col("others"), outside).cast("long") for name, outside in OUTSIDE.items()},
+        "hash_bits": F.expr("-shiftleft(1L, length(bin(n_words)))")})
+    hashes = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))
+    df = df.withColumn("hashes", F.slice(hashes, 1, F.greatest(F.size("words") - (WINDOW_WORDS - 1), F.lit(0))))
+    # Only texts with equal hashes can repeat a window.
+    df = df.withColumn("windows", F.when(
+        F.size(F.array_distinct("hashes")) < F.size("hashes"),
+        F.sort_array(F.transform("hashes", lambda h, i: h.bitwiseAND(F.col("hash_bits")).bitwiseOR(i.cast("long")))))
+        .otherwise(F.array().cast("array<long>")))
+    df = df.withColumn("alike", F.filter("windows", lambda w, i: (
+        same_window_hash(w, F.get("windows", i + 1)) | same_window_hash(w, F.get("windows", i - 1)))))
     return df.withColumns({
-        "lower": F.col("letters") - F.col("upper"),
+        "lower": F.col("word_chars") - F.length("others") + F.col("letters") - F.col("upper"),
         "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-        "n_repeat_words": repeated_words("windows").cast("long"),
-    }).drop("text", "lines", "windows", "letters")
+        "n_repeat_words": repeated_words("alike").cast("long"),
+    }).drop("text", "lines", "joined", "others", "hash_bits", "hashes", "windows", "alike", "letters")
 
 
 def common_words(spark: SparkSession, docs: DataFrame, text_col: str, lang_col: str, n: int) -> DataFrame:
@@ -98,6 +109,18 @@ def js_distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(total / 2, F.lit(0.0)))
 
 
+def with_word_distance(counted: DataFrame, languages: DataFrame, min_words: int) -> DataFrame:
+    """Replace ``words`` by ``word_distance``, how far a text's common words are from its language's shares."""
+    found = F.transform("common", lambda word: (
+        (F.size("words") - F.size(F.array_remove("words", word))) / F.greatest(F.size("words"), F.lit(1))))
+    # A column of its own is worked out once, however often the distance refers to it.
+    return (counted.join(languages, "lang", "left")
+            .withColumn("found", F.when((F.col("n_words") >= min_words) & F.col("common").isNotNull(), found))
+            .withColumn("word_distance", F.when(
+                F.col("found").isNotNull(), js_distance(with_rest(F.col("found")), with_rest(F.col("shares")))))
+            .drop("words", "common", "shares", "found"))
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   lang_col: str = "lang", min_words: int = 50, max_repeat_percent: int = 50,
                   common: int = 24, max_char_distance: float = 0.28, max_word_distance: float = 0.5,
@@ -117,14 +140,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     """
     languages = common_words(spark, docs, text_col, lang_col, common)
     counted = text_counts(docs, text_col, F.col(id_col).alias("id"), F.coalesce(lang_col, F.lit("")).alias("lang"))
-    found = F.transform("common", lambda word: (
-        (F.size("words") - F.size(F.array_remove("words", word))) / F.greatest(F.size("words"), F.lit(1))))
-    rows = runtime.cut_lineage(
-        counted.join(languages, "lang", "left")
-        .withColumn("word_distance", F.when(
-            (F.col("n_words") >= min_words_for_common) & F.col("common").isNotNull(),
-            js_distance(with_rest(found), with_rest(F.col("shares")))))
-        .drop("words", "common", "shares"), spark, "quality/rows")
+    rows = runtime.cut_lineage(with_word_distance(counted, languages, min_words_for_common), spark, "quality/rows")
     sums = runtime.cut_lineage(
         rows.groupBy("lang").agg(*[F.sum(c).cast("double").alias(f"all_{c}") for c in [*CLASSES, "word_chars"]]),
         spark, "quality/classes")

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import random
 import re
+import unicodedata
 import warnings
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from civicdata.llm.licenses import NOTICES, read_notices, scan_licenses
 from civicdata.llm.line_frequency import drop_frequent_lines
 from civicdata.llm.mixing import mix_documents, mix_sizes
-from civicdata.llm.quality import quality_rules
+from civicdata.llm.quality import quality_rules, text_counts, with_word_distance
 from civicdata.llm.toxicity import fit_severity, labelled_sample, score_severity, train
 
 COMMON = "the of and to in is it that was for on with as be at by this have from or".split()
@@ -77,6 +79,26 @@ def test_common_words_may_be_long(spark):
     assert found[30]["word_distance"] > 0.5 > max(found[i]["word_distance"] for i in range(30))
 
 
+def test_common_words_are_counted_once_per_text(spark):
+    docs = spark.createDataFrame([(1, "the cat and the dog", "en")], "doc_id long, text string, lang string")
+    languages = spark.createDataFrame([("en", ["the", "of"], [0.4, 0.1])],
+                                      "lang string, common array<string>, shares array<double>")
+    found = with_word_distance(text_counts(docs, "text", *map(F.col, ("doc_id", "lang"))), languages, min_words=5)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("array_remove(") == 1
+    assert 0 < found.first()["word_distance"] < 0.3
+
+
+def test_character_classes(spark):
+    """Made-up texts of several scripts."""
+    texts = ["Plain words, AND loud ones: 42 #1", "Привет Мир ٣ ½", "漢字 ǅ ʰ ß É é 𝐀", "a", " \t\n", "", None, "$<|>\x85x"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in text_counts(docs, "text", F.col("doc_id")).collect():
+        kinds = [unicodedata.category(c) for c in texts[row["doc_id"]] or ""]
+        upper = kinds.count("Lu")
+        assert (row["upper"], row["lower"], row["digits"]) == (
+            upper, sum(k[0] == "L" for k in kinds) - upper, sum(k[0] == "N" for k in kinds))
+
+
 def test_licenses(spark):
     phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
     texts = [None, "", "Released under the MIT License.", "Licensed under the Apache License, Version 2.0.",
