@@ -29,6 +29,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import count as count_up
 
 import numpy as np
@@ -40,6 +41,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
+from tokenizers.normalizers import ByteLevel as ByteLevelText
+from tokenizers.pre_tokenizers import ByteLevel
 
 from civicdata import runtime
 from civicdata.llm.chunk_ids import ChunkIds, library_ids, run_sums, split_marks
@@ -56,6 +59,8 @@ SPACE_AFTER_SPACE = f"[{SPACES}] "
 LINE_END_NEAR_SPACE = rf"(?:^|[{SPACES}])\n|\n(?:$|[{SPACES}])"
 # A word of plain letters and the space before it, if any, with punctuation behind: the tokenizer always splits the two.
 LETTERS_AND_MARKS = r"^(?P<word> ?[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-/:-@\[-`{-~]*)$"
+# The characters of such words and the line ends between them.
+WORD_CHARACTERS = "\n " + "".join(c for c in map(chr, range(0x41, 0x100)) if c.isalpha())
 WORDS_A_LINE = 64
 STORE = ("shard long, doc_ids array<long>, doc_symbols binary, doc_tokens binary, rules binary, lengths binary, "
          "symbols binary, first_rule long, tokens long")
@@ -74,12 +79,35 @@ class ChunkTokenizer:
         self.library = tokenizers.Tokenizer.from_file(path)
         self.added = [token.content for token in self.library.get_added_tokens_decoder().values()]
         self.size = self.library.get_vocab_size(with_added_tokens=True)
-        # A byte-level token is written with one character for each byte it stands for.
-        self.width = np.zeros(self.size, np.int64)
-        for token, number in self.library.get_vocab(with_added_tokens=True).items():
-            self.width[number] = len(token)
+        split = self.library.pre_tokenizer
+        ready = (self.library.normalizer is None and isinstance(split, ByteLevel)
+                 and split.use_regex and not split.add_prefix_space)
         # A word is found with several marks behind it, so words are remembered, too.
-        self.words, self.chunks = ChunkIds(self.encode_words), ChunkIds(self.encode_chunks)
+        self.words = ChunkIds(self.encode_ready_words if ready else self.encode_words)
+        self.chunks = ChunkIds(self.encode_chunks)
+
+    @cached_property
+    def width(self) -> np.ndarray:
+        """Bytes that each token stands for; a byte-level token is written with one character for each."""
+        width = np.zeros(self.size, np.int64)
+        for token, number in self.library.get_vocab(with_added_tokens=True).items():
+            width[number] = len(token)
+        return width
+
+    def encode_ready_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words with the tokenizer's model alone.
+
+        For a tokenizer that changes no text and splits it by the byte-level rule, a word is already what
+        its model gets, but for the way bytes are written.  Splitting takes longer than the model.
+        """
+        written = {ord(c): ByteLevelText().normalize_str(c) for c in WORD_CHARACTERS}
+        texts = "\n".join(words.to_numpy(zero_copy_only=False)).translate(written).split(written[ord("\n")])
+        tokenize, ids, counts = self.library.model.tokenize, [], []
+        for text in texts:
+            found = tokenize(text)
+            ids += [token.id for token in found]
+            counts.append(len(found))
+        return np.array(ids, np.uint32), np.array(counts, np.int64)
 
     def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode words by the line, one call for many.
@@ -100,7 +128,7 @@ class ChunkTokenizer:
 
     def encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return split_marks(chunks, LETTERS_AND_MARKS, lambda words: words, self.words,
-                           lambda others: library_ids(self.library, others.to_pylist()))
+                           lambda others: library_ids(self.library, others.to_numpy(zero_copy_only=False).tolist()))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of every text."""
@@ -128,21 +156,28 @@ class ChunkTokenizer:
         return found
 
     @staticmethod
-    def _cut_at_spaces(texts: pa.Array, own_line_ends: bool) -> tuple[pa.Array, np.ndarray]:
+    def _cut_at_spaces(texts: pa.Array, own_line_ends: bool) -> tuple[pa.DictionaryArray, np.ndarray]:
         """Chunks of all texts, with the space before them where there is one, and where each text's chunks begin.
 
         With ``own_line_ends`` line ends are chunks by themselves.
         """
         split = pc.split_pattern(pc.replace_substring(texts, "\n", " \n ") if own_line_ends else texts, " ")
-        chunks, borders = split.flatten(), split.offsets.to_numpy()
-        unspaced = np.zeros(len(chunks) + 1, bool)
+        coded, borders = split.flatten().dictionary_encode(), split.offsets.to_numpy()
+        number, distinct = coded.indices.to_numpy(), coded.dictionary
+        unspaced = np.zeros(len(number) + 1, bool)
         unspaced[borders[:-1]] = True
         if own_line_ends:
-            line_end = pc.equal(chunks, "\n").to_numpy(zero_copy_only=False)
+            line_end = number == pc.index(distinct, "\n").as_py()
             unspaced[:-1] |= line_end
             unspaced[1:] |= line_end
-        before = pa.DictionaryArray.from_arrays(pa.array(unspaced[:-1].astype(np.int8)), [" ", ""]).cast(pa.string())
-        return pc.binary_join_element_wise(before, chunks, ""), borders
+        # Spaces are put before distinct chunks, not before each of them.
+        number = number * 2 + unspaced[:-1]
+        occurs = np.zeros(2 * len(distinct), bool)
+        occurs[number] = True
+        form, number = np.flatnonzero(occurs), (np.cumsum(occurs) - 1)[number]
+        before = pa.DictionaryArray.from_arrays(pa.array((form % 2).astype(np.int8)), [" ", ""]).cast(pa.string())
+        forms = pc.binary_join_element_wise(before, distinct.take(pa.array(form // 2)), "")
+        return pa.DictionaryArray.from_arrays(pa.array(number), forms), borders
 
 
 def sort_pairs(left: np.ndarray, right: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, int]:
@@ -153,10 +188,15 @@ def sort_pairs(left: np.ndarray, right: np.ndarray, size: int) -> tuple[np.ndarr
         order = np.argsort(pairs)
         return order, pairs[order], 32
     # Sorting numbers that end in their place is several times faster than sorting places by number.
-    packed = (left.astype(np.int64) << bits | right) << places
+    packed = left.astype(np.int64)
+    packed <<= bits
+    packed |= right
+    packed <<= places
     packed |= np.arange(len(left))
     packed.sort()
-    return packed & ((1 << places) - 1), packed >> places, bits
+    order = packed & ((1 << places) - 1)
+    packed >>= places
+    return order, packed, bits
 
 
 def compress(symbols: np.ndarray, ends: np.ndarray, first_rule: int, min_count: int,
@@ -171,15 +211,19 @@ def compress(symbols: np.ndarray, ends: np.ndarray, first_rule: int, min_count:
     A pair that is rare stays rare, so later rounds count only pairs that were
     frequent and pairs with a new symbol.
     """
-    place, rules, size = np.arange(len(symbols), dtype=np.int32), [np.empty((0, 2), np.int64)], first_rule
-    symbols = symbols.astype(np.int32)
-    counted = ~ends
+    rules, size = [np.empty((0, 2), np.int64)], first_rule
+    symbols, ends = symbols.astype(np.int32), ends.copy()
+    ends[-1:] = True
+    # Symbols that a pair has swallowed stay in place; these lead past them to the next and the previous one.
+    following = np.arange(1, len(symbols) + 1, dtype=np.int32)
+    previous = np.maximum(np.arange(-1, len(symbols), dtype=np.int32), 0)
+    kept, counted = np.ones(len(symbols), bool), np.zeros(len(symbols), bool)
+    begin = np.flatnonzero(~ends)
     for _ in count_up() if max_rounds is None else range(max_rounds):
-        begin = np.flatnonzero(counted[:-1])
         if not len(begin):
             break
-        order, ranked, bits = sort_pairs(symbols[begin], symbols[begin + 1], size)
-        starts = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1])[:len(ranked)])
+        order, ranked, bits = sort_pairs(symbols[begin], symbols[following[begin]], size)
+        starts = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
         counts = np.diff(np.append(starts, len(ranked)))
         often = counts >= min_count
         if not often.any():
@@ -192,34 +236,32 @@ def compress(symbols: np.ndarray, ends: np.ndarray, first_rule: int, min_count:
         row, rule = begin[frequent], rule[frequent]
         count = counts_often[rule]
         # A pair wins against its neighbours if it is more frequent; equal ones are taken alternately from the left.
-        beside = np.diff(row) == 1
+        apart = following[row[:-1]] != row[1:]
         wins = np.ones(len(row), bool)
-        wins[1:] &= ~beside | (count[1:] >= count[:-1])
-        wins[:-1] &= ~beside | (count[:-1] >= count[1:])
-        winner, rule = row[wins], rule[wins]
-        begins = np.append(True, np.diff(winner) > 1)
-        head = np.maximum.accumulate(np.where(begins, winner, 0))
-        taken = (winner - head) % 2 == 0
+        wins[1:] &= apart | (count[1:] >= count[:-1])
+        wins[:-1] &= apart | (count[:-1] >= count[1:])
+        won = np.flatnonzero(wins)
+        winner, rule = row[won], rule[won]
+        number = np.arange(len(winner), dtype=np.int32)
+        begins = np.append(True, following[winner[:-1]] != winner[1:])
+        taken = np.flatnonzero((number - np.maximum.accumulate(np.where(begins, number, 0))) % 2 == 0)
         chosen, rule = winner[taken], rule[taken]
         is_used = np.zeros(len(pairs), bool)
         is_used[rule] = True
         heads = pairs[is_used]
         rules.append(np.stack([heads >> bits, heads & ((1 << bits) - 1)], axis=1))
-        symbols[chosen] = size + (np.cumsum(is_used) - 1)[rule]
+        symbols[chosen] = (size + np.cumsum(is_used) - 1)[rule]
         size += len(heads)
-        kept = np.ones(len(symbols), bool)
-        kept[chosen + 1] = False
-        ends = ends.copy()
-        ends[chosen] = ends[chosen + 1]
-        counted = np.zeros(len(symbols), bool)
-        counted[row] = True
-        counted[chosen] = True
-        # The symbol before a new one may itself be the head of a replaced pair.
-        before = chosen[chosen > 0] - 1
-        counted[np.where(kept[before], before, before - 1)] = True
-        counted &= ~ends
-        symbols, place, ends, counted = symbols[kept], place[kept], ends[kept], counted[kept]
-    return symbols, place, np.concatenate(rules)
+        swallowed = following[chosen]
+        kept[swallowed], ends[chosen] = False, ends[swallowed]
+        following[chosen] = following[swallowed]
+        previous[following[chosen]] = chosen
+        counted[row] = counted[previous[chosen]] = True
+        begin = np.flatnonzero(counted)
+        counted[begin] = False
+        begin = begin[np.flatnonzero(kept[begin] & ~ends[begin])]
+    place = np.flatnonzero(kept)
+    return symbols[place], place, np.concatenate(rules)
 
 
 def rule_lengths(rules: np.ndarray, first_rule: int) -> np.ndarray:

@@ -13,6 +13,8 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from civicdata.llm import token_files
+from civicdata.llm.chunk_ids import library_ids
 from civicdata.llm.pieces import PieceModel, decode_pieces, encode_pieces
 from civicdata.llm.token_files import ChunkTokenizer, compress, expand, read_tokens, rule_lengths, write_tokens
 
@@ -67,6 +69,24 @@ def test_chunks_equal_whole_texts(chunks):
         e.ids for e in chunks[1].encode_batch(texts, add_special_tokens=False)]
 
 
+def test_plain_words_go_straight_to_the_model(monkeypatch):
+    split = []
+    monkeypatch.setattr(token_files, "library_ids", lambda library, texts: split.extend(texts) or library_ids(library, texts))
+    text = "Several plain words,\nsome été twice: some 12 x_y"
+    ids = ChunkTokenizer(BYTES).encode([text])[0].tolist()
+    assert ids == tokenizers.Tokenizer.from_file(BYTES).encode(text, add_special_tokens=False).ids
+    assert sorted(split) == ["", "", "\n", " 12", " x_y", ",", ":"]
+
+
+def test_tokenizer_that_changes_texts(scratch_dir):
+    library = tokenizers.Tokenizer.from_file(BYTES)
+    library.normalizer = tokenizers.normalizers.Lowercase()
+    library.save(f"{scratch_dir}/lower.json")
+    texts = ["Some WORDS, Été\nand Some\nÉTÉ.", *scramble(3)]
+    assert [x.tolist() for x in ChunkTokenizer(f"{scratch_dir}/lower.json").encode(texts)] == [
+        e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.integers(0, 3), min_size=1, max_size=200), st.integers(2, 4))
 def test_grammar_round_trip(values, min_count):
