@@ -1,4 +1,4 @@
-"""Executor-side Python (header reading, archive expansion) runs without the package on the workers' path."""
+"""Executor-side Python (archive expansion) runs without the package on the workers' path."""
 
 from __future__ import annotations
 

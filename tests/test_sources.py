@@ -46,6 +46,16 @@ def test_quoted_headers_line_breaks_and_unusual_file_names(spark, scratch_dir):
     assert [tuple(r) for r in df.collect()] == [("end",)]
 
 
+def test_only_first_records_are_kept_and_no_row_goes_to_python(spark, scratch_dir):
+    _write(f"{scratch_dir}/a.csv", "A;B\n1;2\n3;4\n")
+    _write(f"{scratch_dir}/b.csv", '"two\nlines"\nx\nx\n')
+    _write(f"{scratch_dir}/empty.csv", "")
+    heads = delimited.file_headers(spark, scratch_dir, glob="*.csv")
+    found = sorted((os.path.basename(row["path"]), row["header"]) for row in heads.collect())
+    assert found == [("a.csv", "A;B"), ("b.csv", '"two\nlines"')]
+    assert "InArrow" not in heads._jdf.queryExecution().executedPlan().toString()
+
+
 def test_allow_list_trims_and_lower_cases_headers_latin1(spark, scratch_dir):
     # Made-up Latin-1 file with blanks around a header and an accented value.
     _write(f"{scratch_dir}/e.csv", " NM_Votavel ;QT_VOTOS;extra\nJosé;10;x\n;\"\";y\n", encoding="latin-1")
