election_results_load: candidate name keys are built with a short character test

Symptom: Cleaning ballot results took several times the CPU of reading them.
Evidence: For 659,381 rows the stage that reads and cleans them ran 57.8 s. Most of its cleaning went into one regular expression, which compared every character of every name with 285 single characters.
Fix: Neighbouring characters are joined to ranges, which leaves 40 comparisons. The keys are the same for every character.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1219 -> 759 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 4.16 GB, longest task 72 -> 37 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5988 -> 3218 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 24.74 -> 25.10 GB, longest task 324 -> 124 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1256 -> 738 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 4.18 GB, longest task 75 -> 37 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -9,7 +9,7 @@ a function is asked to be strict.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -93,12 +93,27 @@ def ascii_key(c: ColumnOrName) -> Column:
         table = F.create_map(*[F.lit(x) for ch, folded in multi for x in (ch, folded)])
         expanded = F.array_join(F.transform(F.split(s, ""), lambda ch: F.coalesce(F.try_element_at(table, ch), ch)),
                                 "")
-        multi_class = "[" + "".join(_regex_escape(ch) for ch, _ in multi) + "]"
-        s = F.when(s.rlike(multi_class), expanded).otherwise(s)
+        s = F.when(s.rlike(character_class(ch for ch, _ in multi)), expanded).otherwise(s)
     s = F.translate(s, src, dst)
     return F.regexp_replace(s, r"[^A-Za-z0-9]", "")
 
 
+def character_class(chars: Iterable[str]) -> str:
+    """Regular expression for one of ``chars``, with neighbouring code points as ranges.
+
+    Every character of a text is compared with the parts of a class one after
+    another, so a few ranges cost much less than hundreds of single characters.
+    """
+    ranges: list[list[int]] = []
+    for code in sorted({ord(ch) for ch in chars}):
+        if ranges and code == ranges[-1][1] + 1:
+            ranges[-1][1] = code
+        else:
+            ranges.append([code, code])
+    ends = ("-".join(_regex_escape(chr(code)) for code in dict.fromkeys(ends)) for ends in ranges)
+    return "[" + "".join(ends) + "]"
+
+
 def _regex_escape(ch: str) -> str:
     return "\\" + ch if ch in r"\^-[]" else ch
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from civicdata.functions import columns as C
-from civicdata.functions.unicode_fold import fold_python
+from civicdata.functions.unicode_fold import fold_python, folding_tables
 
 
 def one(spark, expr, value, dtype="string"):
@@ -47,6 +47,18 @@ def test_ascii_key_matches_unicodedata(spark, texts):
     assert got == [fold_python(t) for t in texts]
 
 
+def test_character_class_joins_neighbours():
+    assert C.character_class("cab-x]") == r"[\-\]a-cx]"
+    assert C.character_class("ab") == "[a-b]"
+
+
+def test_every_character_with_several_letters_is_expanded(spark):
+    multi = folding_tables()[2]
+    df = spark.createDataFrame([(i, f"a{ch}b") for i, (ch, _) in enumerate(multi)], "i int, v string")
+    got = [r[0] for r in df.select(C.ascii_key("v"), "i").orderBy("i").collect()]
+    assert got == [f"a{folded}b" for _, folded in multi]
+
+
 def test_clean_legal_name(spark):
     assert one(spark, C.clean_legal_name, "12.345.678 Loja 9") == "LOJA 9"
 
