op10_licenses: words are matched by the characters that belong to them

Symptom: The licence scan spent most of its CPU on splitting texts into words, which it does once for word frequencies and once for the search.
Evidence: Over 0.51 GB the two stages took 116 and 127 s. Words were matched by a negated class, so every letter was compared with all ranges of separators.
Fix: The class now names letters, digits and characters beyond ASCII, with letters first. The frequency count also looks the text's words up in the small vocabulary, not the vocabulary in a table built from each text.
Effect: at 0.6 GB of input CPU 559 -> 258 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4783 -> 1350 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 59 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 276 -> 175 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 
 from civicdata.llm.words import LOWER, UPPER, lower_ascii, words_of
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words of lower-case text: ASCII letters and digits, and all characters beyond ASCII.  The class says what
+# belongs to a word, letters first, so that most characters are settled by its first range.
+WORD = "[a-z0-9\u0080-\U0010FFFF]+"
 
 # Phrases that name a licence by themselves.
 PHRASES = {
@@ -81,7 +83,7 @@ def read_notices(spark: SparkSession, path: str) -> list[tuple[str, str, str]]:
 
 def rarity(words: DataFrame, vocabulary: Sequence[str]) -> dict[str, float]:
     """Inverse document frequency over all texts of every word in ``vocabulary``."""
-    row = words.select(F.explode(F.array_intersect(strings(vocabulary), "words")).alias("word")).groupBy("word").count()
+    row = words.select(F.explode(F.array_intersect("words", strings(vocabulary))).alias("word")).groupBy("word").count()
     found, total = {r["word"]: r["count"] for r in row.collect()}, words.count()
     return {w: math.log((1 + total) / (1 + found.get(w, 0))) for w in vocabulary}
 

@@ -99,6 +99,17 @@ def test_character_classes(spark):
             upper, sum(k[0] == "L" for k in kinds) - upper, sum(k[0] == "N" for k in kinds))
 
 
+def test_licence_words_end_at_ascii_signs_only(spark):
+    letters = "aZ09\u0080\u00a0é😀\uffff\U0010ffff"
+    signs = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
+    docs = spark.createDataFrame([(0, letters), (1, signs), (2, "a" + "a".join(signs) + "a"), (3, None), (4, "K İ")],
+                                 "doc_id long, text string")
+    found = scan_licenses(spark, docs)
+    assert {r["doc_id"]: r["n_words"] for r in found.collect()} == {0: 1, 1: 0, 2: len(signs) + 1, 3: 0, 4: 2}
+    # A class of separators, negated, would compare every letter with all of them.
+    assert "[^" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_licenses(spark):
     phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
     texts = [None, "", "Released under the MIT License.", "Licensed under the Apache License, Version 2.0.",
